@@ -11,12 +11,23 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import canonical_code
 
 
+# Amounts are summed as exact decimals and converted to double once, so a
+# total does not depend on how rows are split across tasks: recomputing the
+# same summary (on a retry, or from an exported copy) gives the same bits.
+EXACT_AMOUNT = "decimal(38,18)"
+
+
+def exact_sum(c: str) -> Column:
+    """Order-independent sum of a float or double column, returned as a double."""
+    return F.sum(F.col(c).cast("double").cast(EXACT_AMOUNT)).cast("double")
+
+
 def in_range(sales: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
     return sales.where(F.col("sale_date").between(F.lit(start), F.lit(end)))
 
@@ -25,7 +36,7 @@ def product_totals(sales: DataFrame, start: _dt.date, end: _dt.date) -> DataFram
     """One row per product code with the sum of its non-null sales (null when all are null)."""
     return (in_range(sales, start, end)
             .groupBy("product_id")
-            .agg(F.sum(F.col("sales").cast("double")).alias("total_sales")))
+            .agg(exact_sum("sales").alias("total_sales")))
 
 
 def non_null_totals(totals: DataFrame) -> DataFrame:
@@ -36,7 +47,8 @@ def non_null_totals(totals: DataFrame) -> DataFrame:
 def bound_product_totals(spark: SparkSession, view: str, start: _dt.date, end: _dt.date) -> DataFrame:
     """Product totals written as SQL with the dates bound as parameters, never pasted in."""
     return spark.sql(
-        f"SELECT product_id, SUM(CAST(sales AS DOUBLE)) AS total_sales FROM {view} "
+        f"SELECT product_id, CAST(SUM(CAST(CAST(sales AS DOUBLE) AS {EXACT_AMOUNT})) AS DOUBLE) AS total_sales "
+        f"FROM {view} "
         "WHERE sale_date BETWEEN :start_date AND :end_date GROUP BY product_id",
         args={"start_date": start, "end_date": end},
     )
