@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, StringType, StructField, StructType, TimestampType)
 
 from tillroll.functions.text import unquote
+from tillroll.sources.sinks import overwrite_partition
 
 LOG_SCHEMA = StructType([
     StructField("process_name", StringType()),
@@ -238,16 +239,13 @@ def ensure_history(spark: SparkSession, table: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({HISTORY_DDL}) USING parquet PARTITIONED BY (run_id)")
 
 
-def write_snapshot(stamped: DataFrame, table: str) -> None:
+def write_snapshot(spark: SparkSession, stamped: DataFrame, table: str, run_id: str) -> None:
     """Store one run's snapshot, replacing only that run's partition.
 
-    Dynamic partition overwrite is set on this write alone: partitions of
-    other runs are untouched, and rerunning a run id replaces its snapshot
-    instead of adding a second copy.
+    Partitions of other runs are untouched, and rerunning a run id replaces
+    its snapshot (including any doubled copy) instead of adding another.
     """
-    cols = [c for c in HISTORY_COLUMNS if c != "run_id"] + ["run_id"]
-    (stamped.select(*cols).write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(table, overwrite=True))
+    overwrite_partition(spark, stamped, table, "run_id", run_id)
 
 
 def history_rows(history: DataFrame) -> DataFrame:

@@ -56,11 +56,12 @@ class AuditedTopCategories:
             source_system: str = audit.SOURCE_SYSTEM) -> RunResult:
         ctx = audit.RunContext.new(PROCESS_NAME, run_id=run_id, load_ts=load_ts, user=user,
                                    source_system=source_system, spark=self.spark)
-        self.ensure_tables()
+        self.log.ensure()
         started = time.monotonic()
         self.log.log(ctx, audit.STARTED, "Process initiated", ts=ctx.load_ts)
         steps: list[tuple[int, str, int]] = []
         try:
+            audit.ensure_history(self.spark, self.history_table)
             as_of_date = resolve_as_of(as_of)
             lines = star.trailing_lines(order_lines, as_of_date, months)
             totals = star.with_average(star.category_totals(lines, products, regions))
@@ -80,7 +81,7 @@ class AuditedTopCategories:
                 self.log.log(ctx, audit.SUCCESS, audit.step_message(label, int(n)))
             top = ranked.where(F.col("category_rank") <= F.lit(int(k))).select(*star.RESULT_COLUMNS)
             stamped = audit.stamp_run_metadata(top, ctx)
-            audit.write_snapshot(stamped, self.history_table)
+            audit.write_snapshot(self.spark, stamped, self.history_table, ctx.run_id)
             snapshot = self.snapshot(ctx.run_id)
             written = snapshot.count()
             steps.append((5, "write", int(written)))

@@ -88,3 +88,27 @@ def compact_write(df: DataFrame, table: str, max_records_per_file: int,
 def export_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet to ``path``, replacing anything there."""
     df.write.mode("overwrite").parquet(path)
+
+
+def sql_string_literal(value: str) -> str:
+    """Quote a value as an SQL string literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def overwrite_partition(spark: SparkSession, df: DataFrame, table: str, column: str, value) -> None:
+    """Replace one partition of ``table`` with ``df``; every other partition is untouched.
+
+    Uses a static ``INSERT OVERWRITE ... PARTITION (column = value)``.
+    ``df`` supplies the table's other columns by name.
+    """
+    import uuid
+
+    target_cols = [f.name for f in spark.table(table).schema.fields if f.name != column]
+    view = f"partition_rows_{uuid.uuid4().hex[:12]}"
+    df.select(*target_cols).createOrReplaceTempView(view)
+    literal = str(int(value)) if isinstance(value, int) else sql_string_literal(value)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {literal}) "
+                  f"SELECT {', '.join(f'`{c}`' for c in target_cols)} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)

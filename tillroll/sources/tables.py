@@ -3,12 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 from pyspark.sql.utils import AnalysisException
 
 
+def session_timestamps(df: DataFrame) -> DataFrame:
+    """Read wall-clock timestamps (``TIMESTAMP_NTZ``) as session timestamps.
+
+    The input files store timestamps without a time zone; the jobs compare
+    them with session timestamps (run times, deadlines) and write them to
+    ``TIMESTAMP`` columns, so they are read in the session time zone.
+    """
+    ntz = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)}
+    if not ntz:
+        return df
+    return df.select(*[F.col(f"`{c}`").cast("timestamp").alias(c) if c in ntz else F.col(f"`{c}`")
+                       for c in df.columns])
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return session_timestamps(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
