@@ -81,3 +81,9 @@ def valid_transactions(checked: DataFrame) -> DataFrame:
 def delimited_transactions(feed: DataFrame) -> DataFrame:
     """Every feed line read as a row of the transactions text table (headers and junk included)."""
     return parse_lines(feed, TRANSACTION_SCHEMA, line_col="line")
+
+
+def quarantine_summary(checked: DataFrame) -> DataFrame:
+    """Rejected lines per delivery file and reason, with the first rejected line number."""
+    return (quarantine(checked).groupBy("file_name", "reason")
+            .agg(F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no")))

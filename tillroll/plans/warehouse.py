@@ -64,11 +64,11 @@ def insert_by_region(sales: DataFrame, table: str) -> None:
 def write_bucketed(df: DataFrame, table: str, key: str = "customer_id", buckets: int = BUCKETS) -> None:
     """Store ``df`` hash-distributed on ``key`` into ``buckets`` buckets.
 
-    Rows are shuffled once on the bucket key so each task writes one file
-    per bucket; equal keys, nulls included, always share a bucket.
+    Each writing task writes at most one file per bucket, so the write keeps
+    the parallelism of its input: a hot key never funnels its bucket through
+    a single task.  Equal keys, nulls included, always share a bucket.
     """
-    (df.repartition(int(buckets), key).write.mode("overwrite").format("parquet")
-     .bucketBy(int(buckets), key).saveAsTable(table))
+    df.write.mode("overwrite").format("parquet").bucketBy(int(buckets), key).saveAsTable(table)
 
 
 def ingest_feed(spark: SparkSession, feed: DataFrame, transactions_table: str,
@@ -99,6 +99,11 @@ def ingest_transaction_feed(spark: SparkSession, data_dir: str, *, workspace: Wo
                        ws.table("transactions"), ws.table("transactions_quarantine"))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected feed lines per delivery file and reason, to take up with the sender."""
+    return feed_ops.quarantine_summary(feed_ops.checked_lines(read_input(spark, data_dir, "transaction_feed")))
+
+
 def load_regional_sales(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Validated transactions loaded into a sales table partitioned by region."""
     ws = workspace or Workspace(spark, "regional")
@@ -228,12 +233,16 @@ class RetailWarehouse:
         self.create_frequent_customers_view()
 
     def create_frequent_customers_view(self, min_orders: int = 1) -> None:
+        """Orders per customer name, counted per customer id first so hot customers are one row."""
         self.spark.sql(f"""
             CREATE VIEW IF NOT EXISTS {self.view} AS
-            SELECT c.customer_name, COUNT(o.order_id) AS total_orders
-            FROM {self.customers} c JOIN {self.orders} o ON c.customer_id = o.customer_id
+            WITH orders_per_customer AS (
+                SELECT customer_id, COUNT(order_id) AS orders
+                FROM {self.orders} WHERE customer_id IS NOT NULL GROUP BY customer_id)
+            SELECT c.customer_name, SUM(p.orders) AS total_orders
+            FROM {self.customers} c JOIN orders_per_customer p ON c.customer_id = p.customer_id
             GROUP BY c.customer_name
-            HAVING COUNT(o.order_id) > {int(min_orders)}""")
+            HAVING SUM(p.orders) > {int(min_orders)}""")
 
     def reports(self) -> dict[str, DataFrame]:
         spark = self.spark
