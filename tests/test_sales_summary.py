@@ -115,3 +115,13 @@ def test_totals_do_not_depend_on_partitioning(spark, sf001):
     a = product_totals(sales, d("2022-01-01"), d("2024-12-31"))
     b = product_totals(sales.repartition(7, "sale_date"), d("2022-01-01"), d("2024-12-31"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_generated_sales_totals(spark):
+    from tillroll.sources.samples import sample_product_sales, write_samples
+
+    folder = write_samples({"product_sales": sample_product_sales(spark)}, tempfile.mkdtemp(prefix="sales-"))
+    got = totals(sales_summary.product_sales_totals(spark, folder, "2023-01-01", "2023-12-31"))
+    assert len(got) == 100
+    assert all(got[f"PROD_{k}"] == 3000 + 10 * k for k in range(100))
+    assert sum(got.values()) == 349_500

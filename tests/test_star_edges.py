@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 import tempfile
 from decimal import Decimal
 
@@ -14,6 +13,7 @@ from tillroll.operators import star
 from tillroll.operators.joins import join_dimension, salted_join
 from tillroll.operators.ranking import rank_within_group, top_k_per_group
 from tillroll.plans import star_reports
+from tillroll.sources.samples import sample_star_tables, write_samples
 
 AS_OF = "2024-12-31"
 
@@ -112,13 +112,7 @@ def test_salted_join_equals_plain_join(spark, sf001):
 
 
 def test_golden_sample_star(spark, folder):
-    today = _dt.date.today()
-    sales = [(i, i % 10 + 1, i % 5 + 1, i % 10 + 1, Decimal(i % 100 + 10), today - _dt.timedelta(days=(3 * i) % 365),
-              _dt.datetime(2024, 1, 1)) for i in range(1, 101)]
-    products = [(i, i % 5 + 1, f"Product_{i}") for i in range(1, 11)]
-    regions = [(i, f"Region_{i}") for i in range(1, 6)]
-    write_tables(spark, folder, order_lines=(sales, ORDER_LINES_SCHEMA), products=(products, PRODUCTS_SCHEMA),
-                 regions=(regions, REGIONS_SCHEMA))
+    write_samples(sample_star_tables(spark), folder)
     got = sorted((r.region_id, r.category_id, r.total_revenue, float(r.avg_order_value), r.category_rank)
                  for r in star_reports.top_categories_by_region(spark, folder).collect())
     assert got == [(1, 2, Decimal("4150.00"), 207.5, 1), (2, 3, Decimal("5390.00"), 269.5, 1),

@@ -93,12 +93,16 @@ def region_rule_check(stored: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def order_status_summary(orders: DataFrame) -> DataFrame:
-    """Orders per month and folded status, over distinct order rows."""
-    distinct_orders = orders.dropDuplicates()
-    return (distinct_orders
+    """Orders per month and folded status; a repeated order counts once.
+
+    Repeated order ids are exact copies, so counting distinct ids per group
+    equals counting distinct rows, and only three narrow columns are
+    shuffled (deduplicated map-side) instead of whole rows.
+    """
+    return (orders
             .select(F.trunc(strict_iso_date("order_date"), "month").alias("month"),
-                    canonical_code("order_status").alias("status"))
-            .groupBy("month", "status").agg(F.count(F.lit(1)).alias("orders")))
+                    canonical_code("order_status").alias("status"), "order_id")
+            .groupBy("month", "status").agg(F.countDistinct("order_id").alias("orders")))
 
 
 def unparseable_order_dates(orders: DataFrame) -> DataFrame:

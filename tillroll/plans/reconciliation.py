@@ -23,7 +23,7 @@ from tillroll.plans.audited import _latest_run_ids
 from tillroll.plans.sales_summary import DEFAULT_END, DEFAULT_START
 from tillroll.plans.star_reports import top_categories_by_region
 from tillroll.sources import sinks
-from tillroll.sources.tables import read_input
+from tillroll.sources.tables import read_input, register_parquet_view
 from tillroll.sources.workspace import Workspace
 
 KEY = ["region_id", "category_id"]
@@ -195,7 +195,7 @@ def reconcile_sales_summary(spark: SparkSession, data_dir: str, start_date=DEFAU
     source = read_input(spark, data_dir, "product_sales")
     sinks.export_parquet(source, export_path)
     view = f"exported_product_sales_{uuid.uuid4().hex[:12]}"
-    spark.read.parquet(export_path).createOrReplaceTempView(view)
+    register_parquet_view(spark, export_path, view)
     try:
         expected = ss.product_totals(source, start, end)
         try:

@@ -56,3 +56,10 @@ def bounded_rows(df: DataFrame, max_rows: int) -> bool:
     large table.  Used to prove a size bound before broadcasting.
     """
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def register_parquet_view(spark: SparkSession, path: str, view: str) -> DataFrame:
+    """Expose Parquet files as a named temporary view and return it."""
+    df = spark.read.parquet(path)
+    df.createOrReplaceTempView(view)
+    return spark.table(view)
