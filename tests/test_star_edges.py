@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import ORDER_LINES_SCHEMA, PRODUCTS_SCHEMA, REGIONS_SCHEMA, line, write_tables
 from tillroll.operators import star
-from tillroll.operators.joins import join_dimension, salted_join
+from tillroll.operators.joins import hot_keys, join_dimension, salted_join
 from tillroll.operators.ranking import rank_within_group, top_k_per_group
 from tillroll.plans import star_reports
 from tillroll.sources.samples import sample_star_tables, write_samples
@@ -104,11 +104,14 @@ def test_salted_join_equals_plain_join(spark, sf001):
     lines, products = read_inputs(spark, sf001, "order_lines", "products")
     facts = lines.select("order_id", "product_id", "quantity")
     dim = products.select("product_id", "category_id")
-    salted = salted_join(facts, dim, "product_id", salt_buckets=8)
+    salted = salted_join(facts, dim, "product_id", salt_buckets=8, fraction=0.5)
+    hot = {r.product_id for r in hot_keys(facts, "product_id", 0.05, fraction=0.5).collect()}
+    assert 17 in hot
     plain = facts.join(dim, "product_id")
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    forced = join_dimension(facts, dim, "product_id", broadcast_rows=0)
-    assert forced.count() == plain.count()
+    for forced in (join_dimension(facts, dim, "product_id", broadcast_rows=0),
+                   join_dimension(facts, dim, "product_id", broadcast_rows=0, salt_hot_keys=True)):
+        assert forced.count() == plain.count()
 
 
 def test_golden_sample_star(spark, folder):

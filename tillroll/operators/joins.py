@@ -1,13 +1,16 @@
 """Joins of a large fact table to a dimension.
 
-Two strategies, chosen by a size check:
+Strategies, chosen by a size check:
 
 * a dimension with a proven small row count is broadcast, so the fact table
   is never shuffled;
-* a larger dimension is joined by a shuffle, with hot keys salted: fact rows
-  of a key that holds a large share of the table are spread over several
-  salt values and the matching dimension rows are copied once per salt, so
-  no single task receives a hot key's rows.
+* a larger dimension is joined by a shuffle.  By default Spark's adaptive
+  skew handling splits an oversized join partition into several tasks at
+  run time, at no extra cost.  When hot keys are known (or requested to be
+  found from a sample), fact rows of those keys are spread over several
+  salt values and only the matching dimension rows are copied once per
+  salt, so no single task receives a hot key's rows whatever the
+  partition sizes.
 """
 
 from __future__ import annotations
@@ -23,39 +26,52 @@ BROADCAST_ROWS = 2_000_000
 HOT_SHARE = 0.01
 # Number of salt values a hot key is spread over.
 SALT_BUCKETS = 32
-SAMPLE_FRACTION = 0.01
+SAMPLE_FRACTION = 0.001
 
 
 def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE,
              fraction: float = SAMPLE_FRACTION, seed: int = 17) -> DataFrame:
     """Keys that hold at least ``share`` of a sample of ``fact``.
 
-    At most ``1 / share`` keys can qualify, so the result has a proven size
-    bound and may be broadcast.
+    The key column is read once: sampled counts per key are checkpointed and
+    the sample size is summed from them.  At most ``1 / share`` keys can
+    qualify, so the result has a proven size bound and may be broadcast.
     """
-    sample = fact.select(key).sample(fraction=fraction, seed=seed)
-    sampled_rows = sample.count()
-    counts = sample.where(F.col(key).isNotNull()).groupBy(key).count()
-    return counts.where(F.col("count") >= F.lit(max(sampled_rows * share, 1.0))).select(key)
+    counts = (fact.select(key).sample(fraction=fraction, seed=seed)
+              .groupBy(key).count().checkpoint(eager=True))
+    sampled_rows = counts.agg(F.sum("count")).first()[0] or 0
+    return (counts.where(F.col(key).isNotNull() & (F.col("count") >= F.lit(max(sampled_rows * share, 1.0))))
+            .select(key))
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, *,
-                   broadcast_rows: int = BROADCAST_ROWS,
-                   salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                   broadcast_rows: int = BROADCAST_ROWS, salt_hot_keys: bool = False,
+                   hot: DataFrame | None = None, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Inner equi-join of ``fact`` to ``dim`` on ``key`` with bag semantics.
 
     Null keys and keys missing from ``dim`` drop out; a key listed n times in
-    ``dim`` yields each matching fact row n times.
+    ``dim`` yields each matching fact row n times.  A dimension above
+    ``broadcast_rows`` is joined by shuffle; pass known ``hot`` keys, or
+    ``salt_hot_keys=True`` to find them from a sample, to salt them.
     """
     if bounded_rows(dim, broadcast_rows):
         return fact.join(F.broadcast(dim), key, "inner")
-    return salted_join(fact, dim, key, salt_buckets=salt_buckets)
+    if hot is not None or salt_hot_keys:
+        return salted_join(fact, dim, key, salt_buckets=salt_buckets, hot=hot)
+    return fact.join(dim, key, "inner")
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, key: str, *,
-                salt_buckets: int = SALT_BUCKETS, share: float = HOT_SHARE) -> DataFrame:
-    """Shuffle join that spreads hot keys of ``fact`` over ``salt_buckets`` tasks."""
-    hot = F.broadcast(hot_keys(fact, key, share).withColumn("_hot", F.lit(True)))
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, *, salt_buckets: int = SALT_BUCKETS,
+                share: float = HOT_SHARE, hot: DataFrame | None = None,
+                fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """Shuffle join that spreads hot keys of ``fact`` over ``salt_buckets`` tasks.
+
+    ``hot`` is a small table of hot key values; when absent it is found from
+    a sample of ``fact``.
+    """
+    if hot is None:
+        hot = hot_keys(fact, key, share, fraction=fraction)
+    hot = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
     # The salt is a hash of the row's own values, so a recomputed task puts
     # every row under the same salt again.
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])

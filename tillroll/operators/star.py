@@ -61,7 +61,7 @@ def join_regions(df: DataFrame, regions: DataFrame) -> DataFrame:
 
 def star_lines(lines: DataFrame, products: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per (order line, matching product listing) in a known region."""
-    joined = join_dimension(lines, product_listings(products), "product_id")
+    joined = join_dimension(lines, product_listings(products), "product_id", salt_hot_keys=True)
     joined = join_regions(joined, regions)
     return joined.select("order_id", "product_id", "category_id", "region_id", "order_date", "revenue")
 
