@@ -90,4 +90,5 @@ def category_line_revenue(order_lines: DataFrame, products: DataFrame) -> DataFr
     from tillroll.operators.joins import join_dimension
 
     lines = order_lines.select("product_id", line_revenue("quantity", "price").alias("revenue"))
-    return join_dimension(lines, products.select("product_id", "category_id"), "product_id", salt_hot_keys=True)
+    listings = products.select("product_id", "category_id")
+    return join_dimension(lines, listings, "product_id", salt_hot_keys=True)

@@ -151,7 +151,8 @@ def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_input(spark, data_dir, "shop_orders")
     c = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "customer_name", "customer_city")
     o = orders.select("customer_id", "order_id", "order_status")
-    return join_dimension(o, c, "customer_id", salt_hot_keys=True).select("customer_name", "customer_city", "order_id", "order_status")
+    joined = join_dimension(o, c, "customer_id", salt_hot_keys=True)
+    return joined.select("customer_name", "customer_city", "order_id", "order_status")
 
 
 def repeat_customers_by_id(spark: SparkSession, data_dir: str, min_orders: int = 1) -> DataFrame:
