@@ -99,6 +99,12 @@ class ControlLog:
     def log(self, ctx: RunContext, status: str, message: str, ts: _dt.datetime | None = None) -> None:
         self.append(log_row_frame(self.spark, ctx, status, message, ts))
 
+    def log_many(self, ctx: RunContext, entries: list[tuple[str, str]]) -> None:
+        """Append several rows of one run in a single write, each stamped when it was recorded."""
+        rows = [(ctx.process_name, ctx.run_id, status, ts, message, ctx.user) for status, message, ts in
+                ((status, message, _now()) for status, message in entries)]
+        self.append(self.spark.createDataFrame(rows, LOG_SCHEMA))
+
     def run_rows(self, run_id: str) -> DataFrame:
         return self.spark.table(self.table).where(F.col("run_id") == F.lit(run_id))
 

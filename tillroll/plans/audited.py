@@ -71,6 +71,9 @@ class AuditedTopCategories:
                 F.count(F.lit(1)).alias("aggregated"),
                 F.count_if(F.col("category_rank") <= F.lit(int(k))).alias("top_k"),
             ).first()
+            # The four counts come from one pass over the checkpointed totals,
+            # so their log rows are appended together.
+            entries = []
             for seq, (step, label, n) in enumerate([
                 ("filter", "Filtered sales", counts["filtered"]),
                 ("aggregate", "Aggregated categories", counts["aggregated"]),
@@ -78,15 +81,17 @@ class AuditedTopCategories:
                 ("top_k", f"Prepared top {int(k)} categories", counts["top_k"]),
             ], start=1):
                 steps.append((seq, step, int(n)))
-                self.log.log(ctx, audit.SUCCESS, audit.step_message(label, int(n)))
+                entries.append((audit.SUCCESS, audit.step_message(label, int(n))))
+            self.log.log_many(ctx, entries)
             top = ranked.where(F.col("category_rank") <= F.lit(int(k))).select(*star.RESULT_COLUMNS)
             stamped = audit.stamp_run_metadata(top, ctx)
             audit.write_snapshot(self.spark, stamped, self.history_table, ctx.run_id)
             snapshot = self.snapshot(ctx.run_id)
             written = snapshot.count()
             steps.append((5, "write", int(written)))
-            self.log.log(ctx, audit.SUCCESS, audit.step_message("Data successfully inserted", int(written)))
-            self.log.log(ctx, audit.SUCCESS, audit.completion_message(time.monotonic() - started, int(written)))
+            self.log.log_many(ctx, [
+                (audit.SUCCESS, audit.step_message("Data successfully inserted", int(written))),
+                (audit.SUCCESS, audit.completion_message(time.monotonic() - started, int(written)))])
         except Exception as err:
             try:
                 self.log.log(ctx, audit.FAILED, f"Error in run: {err}")
