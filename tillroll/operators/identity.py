@@ -16,27 +16,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import normalized_email
+from tillroll.sources.workspace import reliable_checkpoint
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """One row per distinct customer_id with the smallest customer_id of its cluster."""
-    links = (customers.select("customer_id", normalized_email("customer_email").alias("email"))
-             .where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
-             .distinct()
-             .checkpoint(eager=True))
-    labels = (customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-              .withColumn("cluster_id", F.col("customer_id"))
-              .checkpoint(eager=True))
+    links = reliable_checkpoint(
+        customers.select("customer_id", normalized_email("customer_email").alias("email"))
+        .where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
+        .distinct())
+    labels = reliable_checkpoint(
+        customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+        .withColumn("cluster_id", F.col("customer_id")))
     while True:
         email_label = (links.join(labels, "customer_id")
                        .groupBy("email").agg(F.min("cluster_id").alias("_email_label")))
         id_label = (links.join(email_label, "email")
                     .groupBy("customer_id").agg(F.min("_email_label").alias("_best")))
-        updated = (labels.join(id_label, "customer_id", "left")
-                   .select("customer_id",
-                           F.least("cluster_id", F.coalesce("_best", "cluster_id")).alias("cluster_id"),
-                           (F.coalesce(F.col("_best"), F.col("cluster_id")) < F.col("cluster_id")).alias("_moved"))
-                   .checkpoint(eager=True))
+        updated = reliable_checkpoint(
+            labels.join(id_label, "customer_id", "left")
+            .select("customer_id",
+                    F.least("cluster_id", F.coalesce("_best", "cluster_id")).alias("cluster_id"),
+                    (F.coalesce(F.col("_best"), F.col("cluster_id")) < F.col("cluster_id")).alias("_moved")))
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:

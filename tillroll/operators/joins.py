@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.tables import bounded_rows
+from tillroll.sources.workspace import reliable_checkpoint
 
 # A dimension with at most this many rows is broadcast.
 BROADCAST_ROWS = 2_000_000
@@ -37,8 +38,7 @@ def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE,
     the sample size is summed from them.  At most ``1 / share`` keys can
     qualify, so the result has a proven size bound and may be broadcast.
     """
-    counts = (fact.select(key).sample(fraction=fraction, seed=seed)
-              .groupBy(key).count().checkpoint(eager=True))
+    counts = reliable_checkpoint(fact.select(key).sample(fraction=fraction, seed=seed).groupBy(key).count())
     sampled_rows = counts.agg(F.sum("count")).first()[0] or 0
     return (counts.where(F.col(key).isNotNull() & (F.col("count") >= F.lit(max(sampled_rows * share, 1.0))))
             .select(key))

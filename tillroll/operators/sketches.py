@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_revenue
+from tillroll.sources.workspace import reliable_checkpoint
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
@@ -77,8 +78,8 @@ def heavy_hitters(df: DataFrame, key: str, share: float, error: float = 0.001) -
     summaries = df.select(key).mapInPandas(summarize, schema)
     # The merged summaries are at most k rows per task; checkpointing them
     # keeps the data scan to a single pass while the row total is read.
-    merged = (summaries.groupBy(key).agg(F.sum("counter").alias("est_lines"), F.sum("part_rows").alias("_rows"))
-              .checkpoint(eager=True))
+    merged = reliable_checkpoint(
+        summaries.groupBy(key).agg(F.sum("counter").alias("est_lines"), F.sum("part_rows").alias("_rows")))
     n = merged.agg(F.sum("_rows")).first()[0] or 0
     threshold = max((share - error) * n, 1)
     return (merged.where(F.col(key).isNotNull() & (F.col("est_lines") >= F.lit(threshold)))

@@ -26,7 +26,7 @@ from tillroll.functions.dates import resolve_as_of
 from tillroll.operators import audit, star
 from tillroll.operators.ranking import rank_within_group
 from tillroll.sources.tables import read_input, read_inputs
-from tillroll.sources.workspace import Workspace
+from tillroll.sources.workspace import Workspace, reliable_checkpoint
 
 PROCESS_NAME = "TOP3_CATEGORY_REVENUE_PER_REGION"
 
@@ -65,7 +65,7 @@ class AuditedTopCategories:
             as_of_date = resolve_as_of(as_of)
             lines = star.trailing_lines(order_lines, as_of_date, months)
             totals = star.with_average(star.category_totals(lines, products, regions))
-            ranked = rank_within_group(totals, "region_id", "total_revenue", "category_rank").checkpoint(eager=True)
+            ranked = reliable_checkpoint(rank_within_group(totals, "region_id", "total_revenue", "category_rank"))
             counts = ranked.agg(
                 F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("filtered"),
                 F.count(F.lit(1)).alias("aggregated"),

@@ -24,7 +24,7 @@ from tillroll.plans.sales_summary import DEFAULT_END, DEFAULT_START
 from tillroll.plans.star_reports import top_categories_by_region
 from tillroll.sources import sinks
 from tillroll.sources.tables import read_input, register_parquet_view
-from tillroll.sources.workspace import Workspace
+from tillroll.sources.workspace import Workspace, reliable_checkpoint
 
 KEY = ["region_id", "category_id"]
 
@@ -127,7 +127,7 @@ def save_report(report: DataFrame, path: str) -> None:
 
 def validation_report(verdicts: DataFrame, path: str, *, fail_on_mismatch: bool = True) -> DataFrame:
     """Build the report, save it as JSON, and fail unless every pair passed."""
-    report = rc.report(verdicts).checkpoint(eager=True)
+    report = reliable_checkpoint(rc.report(verdicts))
     save_report(report, path)
     if fail_on_mismatch and not report.where(F.col("check") == "overall").first()["overall_pass"]:
         raise ValidationFailed(f"validation failed; report saved to {path}")
@@ -203,7 +203,7 @@ def reconcile_sales_summary(spark: SparkSession, data_dir: str, start_date=DEFAU
             schema_match = set(expected.columns) == set(actual.columns)
             stats = rc.bag_stats(expected, actual.select(*expected.columns)) if schema_match else \
                 rc.row_counts(expected, actual).withColumn("differences", F.lit(None).cast("bigint"))
-            verdicts = rc.verdict("summary_table", stats, schema_match).checkpoint(eager=True)
+            verdicts = reliable_checkpoint(rc.verdict("summary_table", stats, schema_match))
         except Exception:  # a side that cannot be computed is an ERROR verdict
             verdicts = rc.verdict("summary_table", None, False)
         validation_report(verdicts, report_path)

@@ -18,7 +18,7 @@ from tillroll.functions.dates import parse_date_param
 from tillroll.operators import sales_summary as ss
 from tillroll.sources import sinks
 from tillroll.sources.tables import read_input
-from tillroll.sources.workspace import Workspace
+from tillroll.sources.workspace import Workspace, reliable_checkpoint
 
 # The range reported when a job is run without one: the 2023 business year.
 DEFAULT_START = "2023-01-01"
@@ -97,7 +97,7 @@ def run_process_sales_data(spark: SparkSession, sales: DataFrame, start_date, en
     sinks.ensure_table(spark, summary_table, SUMMARY_SCHEMA)
     sinks.ensure_table(spark, detail_table, SUMMARY_SCHEMA)
     view = f"product_totals_{uuid.uuid4().hex[:12]}"
-    totals = ss.product_totals(sales, start, end).checkpoint(eager=True)
+    totals = reliable_checkpoint(ss.product_totals(sales, start, end))
     totals.createOrReplaceTempView(view)
     try:
         sinks.append_table(spark.table(view), summary_table)

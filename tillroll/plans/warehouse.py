@@ -17,7 +17,7 @@ from tillroll.operators import retail
 from tillroll.operators.joins import join_dimension
 from tillroll.sources import delimited, sinks
 from tillroll.sources.tables import read_input
-from tillroll.sources.workspace import Workspace
+from tillroll.sources.workspace import Workspace, reliable_checkpoint
 
 CUSTOMER_SCHEMA = StructType([
     StructField("customer_id", LongType()),
@@ -274,7 +274,7 @@ def retail_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         wh.build(read_input(spark, data_dir, "shop_customers"), read_input(spark, data_dir, "shop_orders"),
                  read_input(spark, data_dir, "transaction_feed"))
         reports = wh.reports()
-        result = reports["frequent_customers"].checkpoint(eager=True)
+        result = reliable_checkpoint(reports["frequent_customers"])
     finally:
         wh.drop()
     return result

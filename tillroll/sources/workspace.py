@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -54,3 +54,13 @@ class Workspace:
     def path(self, name: str) -> str:
         """Storage folder for a file-based output of this run."""
         return f"{self.location}/files/{name}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint, the files survive the loss of the executor
+    that wrote them, so later stages never need to recompute ``df``.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
