@@ -129,3 +129,18 @@ def test_plan_pushes_filters_limits_windows_and_stays_in_the_jvm(spark, sf001):
     assert "WindowGroupLimit" in plan
     assert "GreaterThanOrEqual(order_date" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_lines_are_totalled_per_product_and_region_before_any_join(spark, sf001):
+    df = star_reports.category_revenue(spark, sf001, as_of=AS_OF)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    first_join = min(i for i in (plan.find("BroadcastHashJoin"), plan.find("SortMergeJoin")) if i >= 0)
+    partial = plan.rfind("partial_sum")
+    assert partial > first_join  # the plan string lists the scan-side partial aggregate below the joins
+    assert "keys=[product_id" in plan
+
+
+def test_top_products_limit_runs_before_the_shuffle(spark, sf001):
+    df = star_reports.top_products_by_region(spark, sf001, as_of=AS_OF)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2  # a partial limit below the exchange and a final one

@@ -10,8 +10,8 @@ from tillroll.sources import sinks
 from tillroll.sources.tables import read_input, scan_table
 from tillroll.sources.workspace import Workspace
 
-# Rows per output file when compacting a table.
-MAX_RECORDS_PER_FILE = 50_000
+# Rows per output file when compacting a table: about 150 MB of order lines.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def publish_inputs(spark: SparkSession, data_dir: str, names: tuple[str, ...], ws: Workspace) -> dict[str, str]:
