@@ -122,6 +122,18 @@ def monthly_category_revenue(order_lines: DataFrame, products: DataFrame, region
     return totals.select("region_id", "category_id", "month", "total_revenue", "lines")
 
 
+def category_share_trend(order_lines: DataFrame, products: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each category's monthly revenue and its share of its region's revenue that month.
+
+    The share window is partitioned by (region, month), so it holds at most
+    one row per category.
+    """
+    monthly = monthly_category_revenue(order_lines, products, regions)
+    region_month = F.sum("total_revenue").over(Window.partitionBy("region_id", "month"))
+    share = F.when(region_month != 0, F.col("total_revenue").cast("double") / region_month.cast("double"))
+    return monthly.select("region_id", "month", "category_id", "total_revenue", share.alias("share"))
+
+
 def region_revenue_share(lines: DataFrame, products: DataFrame, regions: DataFrame) -> DataFrame:
     """Each region's revenue and its share of the revenue of all regions.
 

@@ -62,6 +62,12 @@ def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.monthly_category_revenue(lines, products, regions)
 
 
+def category_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of each category and its share of its region's revenue that month."""
+    lines, products, regions = _star(spark, data_dir)
+    return star.category_share_trend(lines, products, regions)
+
+
 def region_revenue_share(spark: SparkSession, data_dir: str, as_of: str | _dt.date | None = None,
                          months: int = 12) -> DataFrame:
     """Each region's trailing-window revenue and its share of all regions."""
