@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_revenue
@@ -11,7 +13,12 @@ from tillroll.plans import quality
 from tillroll.sources.tables import read_input
 
 
-def test_distinct_product_estimates_are_close(spark, sf001):
+FOLDERS = pytest.mark.parametrize("folder", ["sf001", "odd"])
+
+
+@FOLDERS
+def test_distinct_product_estimates_are_close(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     lines = read_input(spark, sf001, "order_lines")
     exact = {r.region_id: r.n for r in lines.where("region_id IS NOT NULL").groupBy("region_id")
              .agg(F.countDistinct("product_id").alias("n")).collect()}
@@ -24,7 +31,9 @@ def test_distinct_product_estimates_are_close(spark, sf001):
             assert abs(est[region] - n) <= 0.05 * n
 
 
-def test_quantile_estimates_are_within_one_percent_of_rank(spark, sf001):
+@FOLDERS
+def test_quantile_estimates_are_within_one_percent_of_rank(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     got = {r.category_id: r for r in quality.approx_line_revenue_quantiles(spark, sf001).collect()}
     lines = read_input(spark, sf001, "order_lines").select("product_id", line_revenue().alias("revenue"))
     joined = lines.join(read_input(spark, sf001, "products").select("product_id", "category_id"), "product_id")
@@ -43,7 +52,9 @@ def test_quantile_estimates_are_within_one_percent_of_rank(spark, sf001):
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (cat, q)
 
 
-def test_heavy_products_match_exact_counts(spark, sf001):
+@FOLDERS
+def test_heavy_products_match_exact_counts(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     lines = read_input(spark, sf001, "order_lines")
     n = lines.count()
     exact = {r.product_id: r["count"] for r in lines.groupBy("product_id").count().collect()}
@@ -55,7 +66,8 @@ def test_heavy_products_match_exact_counts(spark, sf001):
             assert p not in got
     for p, e in got.items():
         assert abs(e - exact[p]) <= 0.001 * n
-    assert 17 in got
+    if folder == "sf001":
+        assert 17 in got
 
 
 def test_sample_is_reproducible_and_sized(spark, sf001):
@@ -67,7 +79,9 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
     assert abs(a.count() - mean) <= 4 * sd
 
 
-def test_identity_clusters_match_union_find(spark, sf001):
+@FOLDERS
+def test_identity_clusters_match_union_find(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     rows = read_input(spark, sf001, "shop_customers").select("customer_id", "customer_email").collect()
     parent = {}
 
@@ -98,7 +112,9 @@ def test_identity_clusters_match_union_find(spark, sf001):
     assert got == expected
 
 
-def test_duplicates_and_lateness_reports(spark, sf001):
+@FOLDERS
+def test_duplicates_and_lateness_reports(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     lines = read_input(spark, sf001, "order_lines")
     dups = quality.duplicate_order_lines(spark, sf001)
     removed = dups.agg(F.sum(F.col("copies") - 1)).first()[0]
