@@ -144,3 +144,15 @@ def test_top_products_limit_runs_before_the_shuffle(spark, sf001):
     df = star_reports.top_products_by_region(spark, sf001, as_of=AS_OF)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") >= 2  # a partial limit below the exchange and a final one
+
+
+@pytest.mark.parametrize("parts", [1, 13])
+def test_results_do_not_depend_on_partitioning(spark, sf001, parts):
+    from tillroll.functions.dates import resolve_as_of
+    from tillroll.sources.tables import read_inputs
+
+    lines, products, regions = read_inputs(spark, sf001, "order_lines", "products", "regions")
+    trailing = star.trailing_lines(lines, resolve_as_of(AS_OF), 12)
+    base = star.category_revenue(trailing, products, regions)
+    moved = star.category_revenue(trailing.repartition(parts), products.repartition(parts), regions)
+    assert base.exceptAll(moved).count() == 0 and moved.exceptAll(base).count() == 0

@@ -131,3 +131,13 @@ def test_reverse_string_sql_function(spark, value, expected):
     fn = register_reverse_string(spark)
     got = spark.createDataFrame([(value,)], "s string").selectExpr(f"{fn}(s) AS r").first().r
     assert got == expected
+
+
+def test_bucket_balance_reports_empty_buckets(spark):
+    ws = Workspace(spark, "test_empty_buckets")
+    rows = spark.createDataFrame([(i, 1, 1.0) for i in range(20)], "transaction_id bigint, customer_id bigint, amount double")
+    warehouse.write_bucketed(rows, ws.table("b"), "customer_id", 4)
+    balance = retail.bucket_balance(spark.table(ws.table("b")), 4).collect()
+    assert [r.bucket for r in balance] == [0, 1, 2, 3]
+    assert sorted(r.rows for r in balance) == [0, 0, 0, 20]
+    assert sorted(r.customers for r in balance) == [0, 0, 0, 1]
