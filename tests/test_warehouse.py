@@ -141,3 +141,15 @@ def test_bucket_balance_reports_empty_buckets(spark):
     assert [r.bucket for r in balance] == [0, 1, 2, 3]
     assert sorted(r.rows for r in balance) == [0, 0, 0, 20]
     assert sorted(r.customers for r in balance) == [0, 0, 0, 1]
+
+
+def test_escaped_delimited_text_round_trips_any_value(spark):
+    schema = StructType([StructField("id", IntegerType()), StructField("s", StringType()),
+                         StructField("t", StringType())])
+    # values made up to hit every escape case
+    rows = [(1, "Last, First", "x\\"), (2, "back\\slash", "\\N"), (3, "line\nbreak\rcr", ""), (4, None, "a,,b\\,c")]
+    df = spark.createDataFrame(rows, schema)
+    path = tempfile.mkdtemp(prefix="escaped-") + "/t"
+    delimited.write_delimited(df, path, escaped=True)
+    back = delimited.read_delimited(spark, path, schema, escaped=True)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)

@@ -213,21 +213,28 @@ class RetailWarehouse:
         self.customers, self.orders, self.transactions = t("customers"), t("orders"), t("transactions")
         self.sales, self.bucketed, self.view = t("sales"), t("transactions_bucketed"), t("frequent_customers")
 
-    def _text_table(self, table: str, schema: StructType, path: str) -> None:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet")
-        delimited_rows = delimited.read_delimited(self.spark, path, schema)
-        delimited_rows.write.insertInto(table, overwrite=True)
+    def _load_text_table(self, table: str, schema: StructType, path: str, escaped: bool) -> None:
+        """(Re)load a warehouse table from its delimited text files, creating it only if missing."""
+        sinks.ensure_table(self.spark, table, schema)
+        rows = delimited.read_delimited(self.spark, path, schema, escaped=escaped)
+        rows.write.insertInto(table, overwrite=True)
 
     def build(self, customers: DataFrame, orders: DataFrame, feed: DataFrame) -> None:
+        """Create and load every table; only missing objects are created.
+
+        Customers and orders are written as comma-delimited text with
+        backslash escapes, so names such as "Last, First" keep their value;
+        the transaction feed lines are stored exactly as delivered and read
+        by the plain delimited rules.
+        """
         spark = self.spark
-        # Customers and orders keep their typed values; transactions arrive as delimited text.
-        sinks.ensure_table(spark, self.customers, CUSTOMER_SCHEMA)
-        customers.select(*CUSTOMER_SCHEMA.names).write.insertInto(self.customers, overwrite=True)
-        sinks.ensure_table(spark, self.orders, ORDER_SCHEMA)
-        orders.select(*ORDER_SCHEMA.names).write.insertInto(self.orders, overwrite=True)
+        for df, table, schema, name in ((customers, self.customers, CUSTOMER_SCHEMA, "customers_text"),
+                                        (orders, self.orders, ORDER_SCHEMA, "orders_text")):
+            delimited.write_delimited(df.select(*schema.names), self.ws.path(name), escaped=True)
+            self._load_text_table(table, schema, self.ws.path(name), escaped=True)
         delimited.write_lines(feed, self.ws.path("transactions_text"))
-        self._text_table(self.transactions, feed_ops.TRANSACTION_SCHEMA, self.ws.path("transactions_text"))
+        self._load_text_table(self.transactions, feed_ops.TRANSACTION_SCHEMA, self.ws.path("transactions_text"),
+                              escaped=False)
         create_regional_sales_table(spark, self.sales)
         insert_by_region(to_regional_sales(spark.table(self.transactions)), self.sales)
         write_bucketed(spark.table(self.transactions), self.bucketed)

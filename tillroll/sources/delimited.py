@@ -13,6 +13,11 @@ The rules are those of a plain delimited text table, not CSV:
 Reading is ``read.text`` plus ``split`` and typed parsing expressions, so it
 runs as one JVM-side projection per line.  Lines end at ``\\n`` only; a
 trailing carriage return stays part of the last field.
+
+Tables may also be written with an escape character (a backslash before
+every comma, backslash and line break inside a value, as a text table
+declared ``ESCAPED BY '\\'``); such files read back exactly, whatever the
+values contain.
 """
 
 from __future__ import annotations
@@ -29,9 +34,13 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
-def parse_field(raw: Column, data_type: DataType) -> Column:
-    """Typed value of one raw field under the delimited-text rules."""
-    value = F.when(raw != F.lit(NULL_TOKEN), raw)
+def parse_field(raw: Column, data_type: DataType, null_token: bool = True) -> Column:
+    """Typed value of one raw field under the delimited-text rules.
+
+    ``null_token=False`` means the field has already been unescaped and its
+    null marker already turned into a null.
+    """
+    value = F.when(raw != F.lit(NULL_TOKEN), raw) if null_token else raw
     if isinstance(data_type, StringType):
         return value
     trimmed = F.regexp_replace(value, _EDGE_SPACE, "")
@@ -44,23 +53,54 @@ def parse_field(raw: Column, data_type: DataType) -> Column:
     return trimmed.try_cast(data_type)
 
 
+# Stand-in for an escaped backslash while a line is split (a private-use character).
+_ESCAPED_BACKSLASH = "\ue000"
+
+
+def _unescape(field: Column) -> Column:
+    value = F.regexp_replace(field, r"\\,", ",")
+    value = F.regexp_replace(value, r"\\n", "\n")
+    value = F.regexp_replace(value, r"\\r", "\r")
+    return F.regexp_replace(value, _ESCAPED_BACKSLASH, r"\\")
+
+
 def parse_lines(lines: DataFrame, schema: StructType, line_col: str = "value",
-                keep: list[str] | None = None) -> DataFrame:
-    """Parse a column of delimited lines into typed columns of ``schema``."""
-    parts = F.split(F.col(line_col), ",", -1)
-    fields = [parse_field(F.get(parts, i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+                keep: list[str] | None = None, escaped: bool = False) -> DataFrame:
+    """Parse a column of delimited lines into typed columns of ``schema``.
+
+    With ``escaped``, a comma preceded by a backslash is part of the value and
+    escape sequences are undone after splitting.
+    """
+    if escaped:
+        line = F.regexp_replace(F.col(line_col), r"\\\\", _ESCAPED_BACKSLASH)
+        parts = F.split(line, r"(?<!\\),", -1)
+        raw = [F.get(parts, i) for i in range(len(schema.fields))]
+        raw = [F.when(r != F.lit(NULL_TOKEN), _unescape(r)) for r in raw]
+    else:
+        parts = F.split(F.col(line_col), ",", -1)
+        raw = [F.get(parts, i) for i in range(len(schema.fields))]
+    fields = [parse_field(r, f.dataType, null_token=not escaped).alias(f.name) for r, f in zip(raw, schema.fields)]
     return lines.select(*[F.col(c) for c in (keep or [])], *fields)
 
 
-def to_line(df: DataFrame) -> Column:
+def _escape(value: Column) -> Column:
+    value = F.regexp_replace(value, r"\\", r"\\\\")
+    value = F.regexp_replace(value, ",", r"\\,")
+    value = F.regexp_replace(value, "\n", r"\\n")
+    return F.regexp_replace(value, "\r", r"\\r")
+
+
+def to_line(df: DataFrame, escaped: bool = False) -> Column:
     """One delimited line per row: values joined by commas, nulls written as ``\\N``."""
-    return F.concat_ws(",", *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(NULL_TOKEN))
-                              for c in df.columns])
+    values = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    if escaped:
+        values = [_escape(v) for v in values]
+    return F.concat_ws(",", *[F.coalesce(v, F.lit(NULL_TOKEN)) for v in values])
 
 
-def write_delimited(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, mode: str = "overwrite", escaped: bool = False) -> None:
     """Write ``df`` as headerless comma-delimited text files."""
-    df.select(to_line(df).alias("value")).write.mode(mode).option("lineSep", LINE_SEP).text(path)
+    df.select(to_line(df, escaped).alias("value")).write.mode(mode).option("lineSep", LINE_SEP).text(path)
 
 
 def write_lines(lines: DataFrame, path: str, line_col: str = "line", mode: str = "overwrite") -> None:
@@ -68,7 +108,7 @@ def write_lines(lines: DataFrame, path: str, line_col: str = "line", mode: str =
     lines.select(F.col(line_col).alias("value")).write.mode(mode).option("lineSep", LINE_SEP).text(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: StructType, escaped: bool = False) -> DataFrame:
     """Read headerless comma-delimited text under ``schema``."""
     raw = spark.read.option("lineSep", LINE_SEP).text(path)
-    return parse_lines(raw, schema)
+    return parse_lines(raw, schema, escaped=escaped)
