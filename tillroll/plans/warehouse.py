@@ -17,7 +17,7 @@ from tillroll.operators import retail
 from tillroll.operators.joins import join_dimension
 from tillroll.sources import delimited, sinks
 from tillroll.sources.tables import read_input
-from tillroll.sources.workspace import Workspace, reliable_checkpoint
+from tillroll.sources.workspace import Workspace
 
 CUSTOMER_SCHEMA = StructType([
     StructField("customer_id", LongType()),
@@ -270,21 +270,23 @@ class RetailWarehouse:
         spark.sql(f"DROP DATABASE IF EXISTS `{self.ws.database}`")
 
 
-def retail_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse, run its reports, keep the frequent-customers report, drop everything.
+def retail_warehouse(spark: SparkSession, data_dir: str, *, reports_dir: str | None = None) -> DataFrame:
+    """Build the warehouse, run its four reports, drop everything, return the frequent customers.
 
-    The report is checkpointed to the shared folder before the database is
-    dropped, so the returned DataFrame outlives the tables it came from.
+    Each report is written as Parquet under ``reports_dir`` (by default a
+    folder of this run in the shared folder) before the database is dropped,
+    so the returned report outlives the tables it came from.
     """
     wh = RetailWarehouse(spark)
+    reports_dir = (reports_dir or wh.ws.path("reports")).rstrip("/")
     try:
         wh.build(read_input(spark, data_dir, "shop_customers"), read_input(spark, data_dir, "shop_orders"),
                  read_input(spark, data_dir, "transaction_feed"))
-        reports = wh.reports()
-        result = reliable_checkpoint(reports["frequent_customers"])
+        for name, report in wh.reports().items():
+            report.write.mode("overwrite").parquet(f"{reports_dir}/{name}")
     finally:
         wh.drop()
-    return result
+    return spark.read.parquet(f"{reports_dir}/frequent_customers")
 
 
 def frequent_customers_view(spark: SparkSession, data_dir: str, *,

@@ -42,7 +42,10 @@ class Workspace:
         self.spark = spark
         token = uuid.uuid4().hex[:12]
         self.database = database or f"tillroll_{purpose}_{token}"
-        self.location = f"{shared_root(spark)}/workspaces/{self.database}"
+        self.root = f"{shared_root(spark)}/workspaces/{self.database}"
+        # Tables live under "catalog", files under "files": dropping the
+        # database removes its tables but never the files of the run.
+        self.location = f"{self.root}/catalog"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'"
         )
@@ -53,7 +56,7 @@ class Workspace:
 
     def path(self, name: str) -> str:
         """Storage folder for a file-based output of this run."""
-        return f"{self.location}/files/{name}"
+        return f"{self.root}/files/{name}"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
