@@ -96,6 +96,8 @@ def test_frequent_customers_merge_namesakes_and_view_reads_current_data(spark):
     ws = Workspace(spark, "test_view")
     view = warehouse.frequent_customers_view(spark, folder, workspace=ws)
     assert sorted((r.customer_name or "", r.total_orders) for r in view.collect()) == [("", 2), ("Sam Lee", 2)]
+    frames = retail.frequent_customers(spark.table(ws.table("customers")), spark.table(ws.table("orders")))
+    assert view.exceptAll(frames).count() == 0 and frames.exceptAll(view).count() == 0
     spark.createDataFrame([(15, "2023-01-04", 1, "NEW")], ORDER_SCHEMA).write.insertInto(ws.table("orders"))
     again = spark.table(ws.table("frequent_customers"))
     assert dict((r.customer_name, r.total_orders) for r in again.collect())["Sam Lee"] == 3
