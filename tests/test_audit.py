@@ -71,6 +71,7 @@ def test_failure_logs_failed_keeps_history_and_reraises(spark):
 
 
 def test_run_summary_rules_on_hand_built_log(spark):
+    # control log rows made up for the test
     t = _dt.datetime(2024, 1, 1, 10, 0, 0)
     s = _dt.timedelta(seconds=1)
     rows = [("'P'", "r1", "STARTED", t, "Process initiated", None),

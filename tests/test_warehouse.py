@@ -24,6 +24,7 @@ ORDER_SCHEMA = "order_id bigint, order_date string, customer_id bigint, order_st
 def test_delimited_lines_follow_text_table_rules(spark):
     schema = StructType([StructField("a", IntegerType()), StructField("b", StringType()),
                          StructField("c", StringType())])
+    # delimited lines made up for the test
     lines = spark.createDataFrame([('1,"a,b",x',), ("zz,\\N,y",), ("3,,z",), ("4,q",), (" 5 ,s,t,extra",)], "value string")
     got = [tuple(r) for r in delimited.parse_lines(lines, schema).collect()]
     assert got == [(1, '"a', 'b"'), (None, None, "y"), (3, "", "z"), (4, "q", None), (5, "s", "t")]
@@ -40,6 +41,7 @@ def test_delimited_round_trip_keeps_typed_values_without_commas(spark):
 
 
 def test_feed_validation_and_latest_delivery_wins(spark):
+    # feed lines made up for the test, several deliberately malformed
     lines = [("f1", 1, "transaction_id,transaction_date,customer_id,amount"),
              ("f1", 2, "1,2023-01-05,1,10.50"),
              ("f1", 3, "2,2023-02-30,1,5.00"),        # not a real date
@@ -88,6 +90,7 @@ def test_buckets_keep_every_row_and_each_customer_in_one_bucket(spark, sf001):
 
 
 def test_frequent_customers_merge_namesakes_and_view_reads_current_data(spark):
+    # customers and orders made up for the test (two namesakes, a null name)
     customers = [(1, "Sam Lee", "a", "c", "s", 1), (2, "Sam Lee", "b", "c", "s", 2), (3, None, "c", "c", "s", 3)]
     orders = [(10, "2023-01-01", 1, "COMPLETE"), (11, "2023-01-02", 2, "CLOSED"), (12, "2023-01-02", 3, "x"),
               (13, "2023-01-03", 3, "x"), (14, "2023-01-03", None, "x")]
@@ -116,6 +119,7 @@ def test_retail_warehouse_drops_everything_and_keeps_its_report(spark, sf001):
 
 
 def test_order_dates_and_statuses(spark):
+    # orders made up for the test, with malformed dates and status spellings
     orders = [(1, "2023-01-15", 1, " complete "), (1, "2023-01-15", 1, " complete "), (2, "2023/01/16", 1, "COMPLETE"),
               (3, "", 1, None), (4, None, 1, "Closed"), (5, "2023-02-30", 1, "closed")]
     folder = write_tables(spark, tempfile.mkdtemp(prefix="wh-"), shop_orders=(orders, ORDER_SCHEMA))
