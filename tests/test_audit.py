@@ -112,3 +112,14 @@ def test_audit_log_appends_two_rows_without_touching_earlier_ones(spark, sf001):
     mine = log.where(F.col("run_id") == "r-1").orderBy("log_ts").collect()
     assert [(r.process_name, r.status, r.message) for r in mine] == [
         ("MY_PROCESS", "STARTED", "Process initiated"), ("MY_PROCESS", "FAILED", "Error: x")]
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 64])
+def test_previous_row_lookup_matches_a_sorted_scan(spark, partitions):
+    from tillroll.operators.ordering import with_previous
+
+    keys = [(5, "e"), (1, "a"), (3, "c"), (3, "b"), (9, "z"), (2, "q")]
+    df = spark.createDataFrame(keys, "ts int, id string")
+    got = {r.id: r.prev for r in with_previous(df, ["ts", "id"], "id", "prev", partitions=partitions).collect()}
+    ordered = [k[1] for k in sorted(keys)]
+    assert got == {cur: (ordered[i - 1] if i else None) for i, cur in enumerate(ordered)}

@@ -209,6 +209,47 @@ def rank_changes(history: DataFrame, before_run: str, after_run: str) -> DataFra
                          "revenue_after", change.alias("change"))
 
 
+def snapshot_drift(history: DataFrame, summary: DataFrame, threshold: float = 0.10) -> DataFrame:
+    """Categories that moved between each successful run and the successful run before it.
+
+    Runs are ordered by their latest ``load_ts`` (ties by run id).  A
+    (region, category) is reported when it entered or left the top list,
+    changed rank, or changed revenue by more than ``threshold`` of the earlier
+    value.  ``revenue_change`` is the relative change (null without an
+    earlier non-zero revenue).
+    """
+    from tillroll.operators.ordering import with_previous
+
+    runs = (history.groupBy("run_id").agg(F.max("load_ts").alias("_ts"))
+            .join(good_runs(summary), "run_id", "left_semi"))
+    pairs = (with_previous(runs, ["_ts", "run_id"], "run_id", "previous_run_id")
+             .where(F.col("previous_run_id").isNotNull()).select("run_id", "previous_run_id"))
+    rows = history.select("run_id", "region_id", "category_id", "category_rank", "total_revenue").distinct()
+    after = rows.join(pairs, "run_id").select(
+        "run_id", "previous_run_id", "region_id", "category_id",
+        F.col("category_rank").alias("rank_after"), F.col("total_revenue").alias("revenue_after"),
+        F.lit(True).alias("_in_after"))
+    before = rows.join(pairs.withColumnRenamed("run_id", "_next"),
+                       F.col("run_id") == F.col("previous_run_id")).select(
+        F.col("_next").alias("run_id"), "previous_run_id", "region_id", "category_id",
+        F.col("category_rank").alias("rank_before"), F.col("total_revenue").alias("revenue_before"),
+        F.lit(True).alias("_in_before"))
+    paired = after.join(before, ["run_id", "previous_run_id", "region_id", "category_id"], "full_outer")
+    change = (F.when(F.col("_in_before").isNull(), F.lit("entered"))
+              .when(F.col("_in_after").isNull(), F.lit("left"))
+              .when(F.col("rank_after") < F.col("rank_before"), F.lit("up"))
+              .when(F.col("rank_after") > F.col("rank_before"), F.lit("down"))
+              .otherwise(F.lit("same")))
+    rel = F.when(F.col("revenue_before") != 0,
+                 (F.col("revenue_after") - F.col("revenue_before")).cast("double")
+                 / F.abs(F.col("revenue_before").cast("double")))
+    out = paired.select("run_id", "previous_run_id", "region_id", "category_id", "rank_before", "rank_after",
+                        "revenue_before", "revenue_after", change.alias("change"), rel.alias("revenue_change"))
+    moved = ((F.col("change") != "same") | (F.abs(F.col("revenue_change")) > F.lit(float(threshold)))
+             | (F.col("revenue_change").isNull() & ~F.col("revenue_after").eqNullSafe(F.col("revenue_before"))))
+    return out.where(moved)
+
+
 def orphan_snapshots(history: DataFrame, summary: DataFrame) -> DataFrame:
     """Snapshots whose run did not complete successfully, or that were stored more than once."""
     per_row = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_copies"))

@@ -214,6 +214,13 @@ def snapshot_rank_changes(spark: SparkSession, data_dir: str, before_run: str |
     return audit.rank_changes(history, before_run, after_run)
 
 
+def snapshot_drift(spark: SparkSession, data_dir: str, threshold: float = 0.10) -> DataFrame:
+    """Categories that entered, left, changed rank or moved revenue by more than ``threshold``
+    between each successful run and the successful run before it."""
+    log, history = _log_and_history(spark, data_dir)
+    return audit.snapshot_drift(history, audit.run_summary(log), threshold)
+
+
 def orphan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots of runs that did not complete successfully, or stored more than once."""
     log, history = _log_and_history(spark, data_dir)
