@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, StringType, StructField, StructType, TimestampType)
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tillroll.functions.text import unquote
 from tillroll.sources.sinks import overwrite_partition

@@ -8,8 +8,6 @@ the run stored before it (``right``).
 
 from __future__ import annotations
 
-import datetime as _dt
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
