@@ -126,3 +126,14 @@ def test_duplicates_and_lateness_reports(spark, request, folder):
     joined = lines.where("order_date IS NOT NULL").join(read_input(spark, sf001, "regions"), "region_id")
     on_time_groups = daily.count()
     assert on_time_groups > 0 and counted[0] + counted[1] <= joined.count()
+
+
+def test_heavy_hitters_work_on_string_keys(spark, sf001):
+    from tillroll.operators.sketches import heavy_hitters
+
+    sales = read_input(spark, sf001, "product_sales")
+    n = sales.count()
+    exact = {r.product_id: r["count"] for r in sales.groupBy("product_id").count().collect()}
+    got = {r.product_id: r.est_lines for r in heavy_hitters(sales, "product_id", 0.05).collect()}
+    assert {p for p, c in exact.items() if p is not None and c >= 0.05 * n} <= set(got)
+    assert all(abs(e - exact[p]) <= 0.001 * n for p, e in got.items())

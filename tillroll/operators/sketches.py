@@ -58,31 +58,33 @@ def heavy_hitters(df: DataFrame, key: str, share: float, error: float = 0.001) -
     (share - error) x rows is; estimates are low by at most error x rows.
     """
     k = int(1.0 / error)
-    schema = f"{key} bigint, counter bigint, part_rows bigint"
+    key_type = df.schema[key].dataType.simpleString()
+    schema = f"`{key}` {key_type}, counter bigint, part_rows bigint, is_total boolean"
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         rows = 0
         for b in batches:
             rows += len(b)
-            vc = b[key].dropna().astype("int64").value_counts()
-            counters = counters.add(vc, fill_value=0).astype("int64")
+            counters = counters.add(b[key].dropna().value_counts(), fill_value=0).astype("int64")
             if len(counters) > 8 * k:
                 counters = _misra_gries(counters, k)
         counters = _misra_gries(counters, k)
-        out = pd.DataFrame({key: counters.index.astype("int64"), "counter": counters.values.astype("int64"),
-                            "part_rows": 0})
-        yield pd.concat([out, pd.DataFrame({key: [None], "counter": [0], "part_rows": [rows]})],
-                        ignore_index=True).astype({key: "Int64"})
+        yield pd.DataFrame({key: pd.Series(counters.index, dtype=object), "counter": counters.values,
+                            "part_rows": 0, "is_total": False})
+        # The task's row count travels as one marker row.
+        yield pd.DataFrame({key: pd.Series([None], dtype=object), "counter": [0], "part_rows": [rows],
+                            "is_total": [True]})
 
     summaries = df.select(key).mapInPandas(summarize, schema)
     # The merged summaries are at most k rows per task; checkpointing them
     # keeps the data scan to a single pass while the row total is read.
     merged = reliable_checkpoint(
-        summaries.groupBy(key).agg(F.sum("counter").alias("est_lines"), F.sum("part_rows").alias("_rows")))
-    n = merged.agg(F.sum("_rows")).first()[0] or 0
+        summaries.groupBy(key, "is_total").agg(F.sum("counter").alias("est_lines"),
+                                               F.sum("part_rows").alias("_rows")))
+    n = merged.where("is_total").agg(F.sum("_rows")).first()[0] or 0
     threshold = max((share - error) * n, 1)
-    return (merged.where(F.col(key).isNotNull() & (F.col("est_lines") >= F.lit(threshold)))
+    return (merged.where(~F.col("is_total") & (F.col("est_lines") >= F.lit(threshold)))
             .select(key, F.col("est_lines").cast("bigint")))
 
 
