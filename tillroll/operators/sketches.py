@@ -11,9 +11,6 @@
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,41 +38,52 @@ def revenue_quantiles(lines: DataFrame, group: str, quantiles=(0.5, 0.9, 0.99),
     return out.select(group, "lines", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce exact counts to at most k counters, subtracting the (k+1)-th largest."""
-    if len(counts) <= k:
-        return counts
-    top = counts.nlargest(k + 1)
-    cut = top.iloc[-1]
-    reduced = top.iloc[:k] - cut
-    return reduced[reduced > 0]
+def _misra_gries_summary(key: str, k: int):
+    """The per-task summary function handed to ``mapInPandas``.
 
+    Built as a closure with its own imports, so it is shipped to the Python
+    workers by value and does not need this package installed there.
+    """
 
-def heavy_hitters(df: DataFrame, key: str, share: float, error: float = 0.001) -> DataFrame:
-    """Keys holding at least ``share`` of rows, with estimated counts.
+    def reduce_counters(counts, k):
+        # Keep the k largest counters, each lowered by the (k+1)-th largest.
+        if len(counts) <= k:
+            return counts
+        top = counts.nlargest(k + 1)
+        reduced = top.iloc[:k] - top.iloc[-1]
+        return reduced[reduced > 0]
 
-    Every key with count >= share x rows is returned; no key with count below
-    (share - error) x rows is; estimates are low by at most error x rows.
-    """
-    k = int(1.0 / error)
-    key_type = df.schema[key].dataType.simpleString()
-    schema = f"`{key}` {key_type}, counter bigint, part_rows bigint, is_total boolean"
+    def summarize(batches):
+        import pandas as pd
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         rows = 0
         for b in batches:
             rows += len(b)
             counters = counters.add(b[key].dropna().value_counts(), fill_value=0).astype("int64")
             if len(counters) > 8 * k:
-                counters = _misra_gries(counters, k)
-        counters = _misra_gries(counters, k)
+                counters = reduce_counters(counters, k)
+        counters = reduce_counters(counters, k)
         yield pd.DataFrame({key: pd.Series(counters.index, dtype=object), "counter": counters.values,
                             "part_rows": 0, "is_total": False})
         # The task's row count travels as one marker row.
         yield pd.DataFrame({key: pd.Series([None], dtype=object), "counter": [0], "part_rows": [rows],
                             "is_total": [True]})
 
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, key: str, share: float, error: float = 0.001) -> DataFrame:
+    """Keys holding at least ``share`` of rows, with estimated counts.
+
+    Every key with count >= share x rows is returned; no key with count below
+    (share - error) x rows is; estimates are low by at most error x rows.
+    """
+    k = int(1.0 / error)
+    key_type = df.schema[key].dataType.simpleString()
+    schema = f"`{key}` {key_type}, counter bigint, part_rows bigint, is_total boolean"
+    summarize = _misra_gries_summary(key, k)
+
     summaries = df.select(key).mapInPandas(summarize, schema)
     # The merged summaries are at most k rows per task; checkpointing them
     # keeps the data scan to a single pass while the row total is read.
