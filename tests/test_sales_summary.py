@@ -125,3 +125,16 @@ def test_generated_sales_totals(spark):
     assert len(got) == 100
     assert all(got[f"PROD_{k}"] == 3000 + 10 * k for k in range(100))
     assert sum(got.values()) == 349_500
+
+
+def test_summary_over_a_million_rows_is_fast(spark):
+    import time
+
+    from tillroll.sources.samples import sample_product_sales, write_samples
+
+    folder = write_samples({"product_sales": sample_product_sales(spark, rows=1_200_000)},
+                           tempfile.mkdtemp(prefix="sales-"))
+    start = time.perf_counter()
+    appended = sales_summary.process_sales_data(spark, folder, "2022-01-01", "2026-12-31")
+    assert appended.count() == 100
+    assert time.perf_counter() - start < 300
