@@ -39,13 +39,13 @@ BUCKETS = 4
 
 # ---------------------------------------------------------------- building blocks
 
-def to_regional_sales(transactions: DataFrame) -> DataFrame:
-    """Transactions as regional sales rows, region chosen by the customer rule."""
+def to_regional_sales(transactions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Transactions as regional sales rows, region chosen by the customer rule (plus ``keep`` columns)."""
     return retail.with_region(transactions).select(
         F.col("transaction_id").alias("sale_id"),
         F.col("amount").alias("sale_amount"),
         F.col("transaction_date").cast("string").alias("sale_date"),
-        "region")
+        *keep, "region")
 
 
 def create_regional_sales_table(spark: SparkSession, table: str) -> None:

@@ -95,20 +95,24 @@ def sql_string_literal(value: str) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def overwrite_partition(spark: SparkSession, df: DataFrame, table: str, column: str, value) -> None:
+def overwrite_partition(spark: SparkSession, df: DataFrame, table: str, column: str, value,
+                        dynamic: tuple[str, ...] = ()) -> None:
     """Replace one partition of ``table`` with ``df``; every other partition is untouched.
 
-    Uses a static ``INSERT OVERWRITE ... PARTITION (column = value)``.
-    ``df`` supplies the table's other columns by name.
+    Uses a static ``INSERT OVERWRITE ... PARTITION (column = value[, dynamic...])``:
+    every partition under ``column = value`` is replaced, and rows go to the
+    sub-partitions named by their ``dynamic`` columns.  ``df`` supplies the
+    table's other columns by name.
     """
     import uuid
 
-    target_cols = [f.name for f in spark.table(table).schema.fields if f.name != column]
+    data_cols = [f.name for f in spark.table(table).schema.fields if f.name != column and f.name not in dynamic]
     view = f"partition_rows_{uuid.uuid4().hex[:12]}"
-    df.select(*target_cols).createOrReplaceTempView(view)
+    df.select(*data_cols, *dynamic).createOrReplaceTempView(view)
     literal = str(int(value)) if isinstance(value, int) else sql_string_literal(value)
+    spec = ", ".join([f"{column} = {literal}", *dynamic])
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {literal}) "
-                  f"SELECT {', '.join(f'`{c}`' for c in target_cols)} FROM {view}")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) "
+                  f"SELECT {', '.join(f'`{c}`' for c in [*data_cols, *dynamic])} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
