@@ -1,14 +1,4 @@
-"""Customer identity resolution by connected components.
-
-Records link when they share a customer_id or a normalized email.  The
-graph is bipartite (ids and emails); components are found by min-label
-propagation: each round, every email takes the smallest label among its
-ids, and every id the smallest label among its emails.  Labels only
-decrease, so the loop ends when a round changes nothing; each round's
-labels are checkpointed to the shared folder, which bounds the lineage and
-lets a lost executor recompute only the current round.  No group is ever
-expanded into all its pairs.
-"""
+"""Customer identity resolution by connected components."""
 
 from __future__ import annotations
 
@@ -16,29 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import normalized_email
-from tillroll.sources.workspace import reliable_checkpoint
+from tillroll.operators.graph import connected_components
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
-    """One row per distinct customer_id with the smallest customer_id of its cluster."""
-    links = reliable_checkpoint(
-        customers.select("customer_id", normalized_email("customer_email").alias("email"))
-        .where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
-        .distinct())
-    labels = reliable_checkpoint(
-        customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        .withColumn("cluster_id", F.col("customer_id")))
-    while True:
-        email_label = (links.join(labels, "customer_id")
-                       .groupBy("email").agg(F.min("cluster_id").alias("_email_label")))
-        id_label = (links.join(email_label, "email")
-                    .groupBy("customer_id").agg(F.min("_email_label").alias("_best")))
-        updated = reliable_checkpoint(
-            labels.join(id_label, "customer_id", "left")
-            .select("customer_id",
-                    F.least("cluster_id", F.coalesce("_best", "cluster_id")).alias("cluster_id"),
-                    (F.coalesce(F.col("_best"), F.col("cluster_id")) < F.col("cluster_id")).alias("_moved")))
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels
+    """One row per distinct customer_id with the smallest customer_id of its cluster.
+
+    Records link when they share a customer_id or a normalized email.  Every
+    id is linked with the smallest id of each of its emails, so an email
+    shared by many customers never expands into all their pairs.
+    """
+    ids = customers.where(F.col("customer_id").isNotNull())
+    uses = (ids.select("customer_id", normalized_email("customer_email").alias("email"))
+            .where(F.col("email").isNotNull()).distinct())
+    first = uses.groupBy("email").agg(F.min("customer_id").alias("first_id"))
+    links = uses.join(first, "email").where("customer_id <> first_id")
+    clusters = connected_components(links, "customer_id", "first_id")
+    return (ids.select("customer_id").distinct()
+            .join(clusters.withColumnRenamed("id", "customer_id"), "customer_id", "left")
+            .select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id")))
