@@ -45,16 +45,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _byte_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    exact = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-    folded = exact.copy()
-    folded[65:91] = exact[97:123]  # A-Z as a-z
-    space = np.zeros(256, bool)
-    space[[32, 9, 10, 11, 12, 13]] = True
-    return exact, folded, space
-
-
-EXACT, FOLDED, SPACE = _byte_tables()
+BYTE_HASH = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+#: Byte translation that reads A-Z as a-z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] = np.arange(97, 123)
 
 
 @dataclass
@@ -105,9 +100,10 @@ def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def words(column: pa.Array, fold_case: bool = False) -> Words:
-    """Split and hash the words of a string column; ``fold_case`` reads A-Z as a-z."""
+def words(column: pa.Array, fold: np.ndarray | None = None) -> Words:
+    """Split and hash the words of a string column; ``fold`` translates its bytes first."""
     data, bounds = string_bytes(column)
+    data = data if fold is None else fold[data]
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(0, np.uint64), np.zeros(len(column), np.int64))
@@ -122,10 +118,10 @@ def words(column: pa.Array, fold_case: bool = False) -> Words:
     closes[lasts] = inside[lasts]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     count = np.diff(np.searchsorted(start, bounds))
-    return Words(data, start, end, _word_hashes(data, start, end, FOLDED if fold_case else EXACT), count)
+    return Words(data, start, end, _word_hashes(data, start, end), count)
 
 
-def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray) -> np.ndarray:
+def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Polynomial hash of each byte range, by differences of running sums, block by block."""
     out = np.zeros(len(start), np.uint64)
     lo = 0
@@ -137,7 +133,7 @@ def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, table: np
         if size > len(power):  # one word longer than a block
             power, inverse = _powers(_BASE, size)
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(table[data[at:at + size]] * power[:size], out=sums[1:])
+        np.cumsum(BYTE_HASH[data[at:at + size]] * power[:size], out=sums[1:])
         s = start[lo:hi] - at
         out[lo:hi] = (sums[end[lo:hi] - at] - sums[s]) * inverse[s]
         lo = hi
@@ -177,3 +173,8 @@ def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     left = np.repeat(w.first + w.count, w.count) - np.arange(total)
     at = np.flatnonzero(left >= size)
     return mix((sums[at + size] - sums[at]) * inverse[at]), at
+
+
+def word_hash(*text: str) -> np.ndarray:
+    """Hashes of single words, as ``words`` gives them."""
+    return words(pa.array(text)).hash
