@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes of text handled at once; bounds the memory of a task.
+# Bytes of text and rows handled at once; they bound the memory of a task.
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 2048
 _BLOCK = 1 << 18
 
 _RANDOM = np.random.default_rng(20240229)
@@ -78,14 +79,14 @@ class Words:
         return np.arange(len(self.hash)) - np.repeat(self.first, self.count)
 
 
-def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of a string column that hold about ``max_bytes`` of text, one row at least."""
+def slices(column: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS) -> Iterator[tuple[int, int]]:
+    """Row ranges of a string column with about ``max_bytes`` of text and ``max_rows`` rows, one row at least."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     total = np.cumsum(sizes)
     lo = 0
     while lo < len(sizes):
         done = total[lo - 1] if lo else 0
-        hi = max(int(np.searchsorted(total, done + max_bytes, "right")), lo + 1)
+        hi = min(max(int(np.searchsorted(total, done + max_bytes, "right")), lo + 1), lo + max_rows)
         yield lo, hi
         lo = hi
 
