@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 from array import array
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -27,12 +28,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Encoded pieces kept for reuse in a task, and the longest piece kept.
 MEMO_PIECES = 400_000
 MEMO_CHARS = 40
-_SPLIT = regex.compile(PATTERN).findall
+_ANY = regex.compile(PATTERN)
 # The same pattern for texts of Latin letters up to U+024F, with the classes
 # written out: the built-in engine splits such texts in less than half the time.
 _LETTER, _NUMBER, _SPACE = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", "0-9\xb2\xb3\xb9\xbc-\xbe", " \t-\r\x85\xa0"
-_SPLIT_LATIN = re.compile(rf" ?[{_LETTER}]+|'(?:[stmd]|re|ve|ll)| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+"
-                          rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+").findall
+_LATIN = re.compile(rf" ?[{_LETTER}]+|'(?:[stmd]|re|ve|ll)| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+"
+                    rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _BEYOND_LATIN = re.compile("[^\0-\u024f]").search
 
 
@@ -160,7 +161,18 @@ class _Memo(dict):
 
 def pieces(text: str) -> list[str]:
     """The parts of a text that are encoded one by one."""
-    return _SPLIT(text) if _BEYOND_LATIN(text) else _SPLIT_LATIN(text)
+    return (_ANY if _BEYOND_LATIN(text) else _LATIN).findall(text)
+
+
+def iterate_pieces(text: str, start: int) -> Iterator[str]:
+    """The parts from the boundary at ``start`` on, one at a time."""
+    return (m.group() for m in _ANY.finditer(text, start))
+
+
+def piece_counter(tokenizer: Tokenizer) -> Callable[[str], int]:
+    """Function from a piece to its number of tokens."""
+    memo = _worker_memo(tokenizer)
+    return lambda piece: len(memo[piece]) // 4
 
 
 _MEMOS: dict[bytes, _Memo] = {}

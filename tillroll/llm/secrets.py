@@ -91,17 +91,17 @@ def judge_by_ownership(found: DataFrame, repository: str = "source", owner: str
             .withColumn("n_live", F.coalesce("n_live", F.lit(0))).drop("_row", "_kept"))
 
 
-def redact(judged: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """``judged`` with every span of ``spans`` replaced by ``mark``; overlapping spans share one mark."""
+def redacted(text: str = "text", spans: str = "spans", mark: str = "[secret]") -> Column:
+    """The text with ``mark`` in place of every span; overlapping spans share one mark.  Null stays null."""
     pieces = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out")),
+        spans, F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out")),
         lambda acc, s: F.when(s["end"] <= acc["at"], acc).otherwise(F.struct(
             s["end"].alias("at"),
             F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(
                 acc["out"], F.array(F.substring(F.col(text), acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))))
             .alias("out"))),
         lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(F.col(text), acc["at"] + 1, F.length(text))))
-    return judged.withColumn(text, F.when(F.size("spans") > 0, pieces).otherwise(F.col(text)))
+    return F.when(F.size(spans) > 0, pieces).otherwise(F.col(text))
 
 
 def span_list(spans: Column) -> Column:
