@@ -24,9 +24,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.words import slices
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pieces kept for reuse in a task, and the longest piece kept.
-MEMO_PIECES = 400_000
+MEMO_PIECES = 250_000
 MEMO_CHARS = 40
 _ANY = regex.compile(PATTERN)
 # The same pattern for texts of Latin letters up to U+024F, with the classes
@@ -188,7 +190,8 @@ def _worker_memo(tokenizer: Tokenizer) -> _Memo:
 
 def _encode(text: pa.Array, tokenizer: Tokenizer) -> pa.Array:
     packed_ids = _worker_memo(tokenizer).__getitem__
-    packed = [b"".join(map(packed_ids, pieces(t))) if t else b"" for t in text.to_pylist()]
+    packed = [b"".join(map(packed_ids, pieces(t))) if t else b""
+              for lo, hi in slices(text) for t in text[lo:hi].to_pylist()]
     bounds = np.zeros(len(packed) + 1, np.int32)
     np.cumsum([len(p) // 4 for p in packed], out=bounds[1:])
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(packed), np.int32)))
@@ -209,7 +212,8 @@ def decoder(tokenizer: Tokenizer):
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(token.__getitem__, i)) if i else b"" for i in ids.to_pylist()], pa.binary())
+        return pa.array([b"".join(map(token.__getitem__, i.values.to_numpy().tolist())) if i.is_valid else b""
+                         for i in ids], pa.binary())
 
     return decode
 

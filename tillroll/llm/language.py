@@ -21,6 +21,8 @@ from tillroll.sources.workspace import reliable_checkpoint
 
 ORDER = 4
 DISCOUNT = 0.75
+# Bytes of text scored at once.
+TEXT_BYTES = 1 << 19
 UNKNOWN = 1e-5  # share of a character never seen
 #: Labelled texts per language used for learning, about so many.
 SAMPLE_ROWS = 600
@@ -198,7 +200,7 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", rows: int = SAMPLE
 
     @F.arrow_udf("array<double>")
     def entropy(text: pa.Array) -> pa.Array:
-        return pa.array([row.tolist() for lo, hi in W.slices(text)
+        return pa.array([row.tolist() for lo, hi in W.slices(text, TEXT_BYTES)
                          for row in models.cross_entropy(text[lo:hi].to_pylist())[0]], pa.list_(pa.float64()))
 
     held = sample.where("_held").select("lang", entropy("text").alias("e")).collect()
@@ -213,7 +215,7 @@ def language_of(models: LanguageModels):
 
     @F.arrow_udf("struct<lang:string,score:double,rejected:boolean>")
     def identify(text: pa.Array) -> pa.Array:
-        found = [r for lo, hi in W.slices(text) for r in models.identify([t or "" for t in text[lo:hi].to_pylist()])]
+        found = [r for lo, hi in W.slices(text, TEXT_BYTES) for r in models.identify([t or "" for t in text[lo:hi].to_pylist()])]
         return pa.StructArray.from_arrays(
             [pa.array([r[i] for r in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))],
             ["lang", "score", "rejected"])

@@ -42,7 +42,8 @@ _FACTORS = np.random.default_rng(3).integers(1, 1 << 63, TOKENS, dtype=np.uint64
 
 def _minwise(sets: list[np.ndarray]) -> np.ndarray:
     """The smallest hash of each set under each of TOKENS permutations."""
-    return np.array([(s * _FACTORS[:, None]).min(axis=1) for s in sets], np.uint64).reshape(-1, TOKENS)
+    return np.array([(s * _FACTORS[:, None]).min(axis=1) if len(s) < 10_000 else [(s * f).min() for f in _FACTORS]
+                     for s in sets], np.uint64).reshape(-1, TOKENS)
 
 
 def _branch(node: np.ndarray, row: np.ndarray, minwise: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
