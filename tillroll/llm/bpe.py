@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import pickle
 import re
 from array import array
 from collections.abc import Callable, Iterator
@@ -28,7 +29,7 @@ from tillroll.llm.words import slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pieces kept for reuse in a task, and the longest piece kept.
-MEMO_PIECES = 250_000
+MEMO_PIECES = 500_000
 MEMO_CHARS = 40
 _ANY = regex.compile(PATTERN)
 # The same pattern for texts of Latin letters up to U+024F, with the classes
@@ -91,9 +92,10 @@ class Tokenizer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.token = {rank: piece for piece, rank in ranks.items()}
         self.whole = PerfectHash(list(ranks))
         self.slot_id = [ranks[k] for k in self.whole.keys]
-        self.digest = hashlib.sha256(repr(sorted(ranks.items())).encode()).digest()
+        self.pairs = [ranks.get(bytes((a, b)), -1) for a in range(256) for b in range(256)]
 
     @classmethod
     def from_file(cls, path: str) -> Tokenizer:
@@ -117,8 +119,9 @@ class Tokenizer:
         low = (1 << bits) - 1
         after = list(range(1, size + 2))  # where the part that starts here ends; 0: no part starts here
         before = list(range(-1, size))  # where the part in front of it starts
+        pairs = self.pairs
         heap = [(((r << bits) | i) << bits) | (i + 2)
-                for i in range(size - 1) if (r := rank(piece[i:i + 2])) is not None]
+                for i, (a, b) in enumerate(zip(piece, piece[1:])) if (r := pairs[a << 8 | b]) >= 0]
         heapify(heap)
         while heap:
             entry = heappop(heap)
@@ -171,48 +174,49 @@ def iterate_pieces(text: str, start: int) -> Iterator[str]:
     return (m.group() for m in _ANY.finditer(text, start))
 
 
-def piece_counter(tokenizer: Tokenizer) -> Callable[[str], int]:
-    """Function from a piece to its number of tokens."""
-    memo = _worker_memo(tokenizer)
-    return lambda piece: len(memo[piece]) // 4
+class Shipped:
+    """A tokenizer as plain bytes, unpacked once by each worker process and then shared by its tasks."""
 
+    _unpacked: dict[bytes, _Memo] = {}
 
-_MEMOS: dict[bytes, _Memo] = {}
-
-
-def _worker_memo(tokenizer: Tokenizer) -> _Memo:
-    """The memo that tasks of one worker process share."""
-    if tokenizer.digest not in _MEMOS:
-        _MEMOS.clear()
-        _MEMOS[tokenizer.digest] = _Memo(tokenizer)
-    return _MEMOS[tokenizer.digest]
-
+    def __init__(self, tokenizer: Tokenizer):
+        self.data = pickle.dumps(tokenizer)
+        self.digest = hashlib.sha256(self.data).digest()
 
-def _encode(text: pa.Array, tokenizer: Tokenizer) -> pa.Array:
-    packed_ids = _worker_memo(tokenizer).__getitem__
-    packed = [b"".join(map(packed_ids, pieces(t))) if t else b""
-              for lo, hi in slices(text) for t in text[lo:hi].to_pylist()]
-    bounds = np.zeros(len(packed) + 1, np.int32)
-    np.cumsum([len(p) // 4 for p in packed], out=bounds[1:])
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+    @property
+    def memo(self) -> _Memo:
+        """The tokenizer's memo in this process; those of other tokenizers are let go."""
+        known = Shipped._unpacked
+        if self.digest not in known:
+            known.clear()
+            known[self.digest] = _Memo(pickle.loads(self.data))
+        return known[self.digest]
 
 
 def encoder(tokenizer: Tokenizer):
     """Column function from text to its token ids; null counts as empty, without ids."""
+    shipped = Shipped(tokenizer)
+
     @F.arrow_udf("array<int>")
     def encode(text: pa.Array) -> pa.Array:
-        return _encode(text, tokenizer)
+        packed_ids = shipped.memo.__getitem__
+        packed = [b"".join(map(packed_ids, pieces(t))) if t else b""
+                  for lo, hi in slices(text) for t in text[lo:hi].to_pylist()]
+        bounds = np.zeros(len(packed) + 1, np.int32)
+        np.cumsum([len(p) // 4 for p in packed], out=bounds[1:])
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
     return encode
 
 
 def decoder(tokenizer: Tokenizer):
     """Column function from token ids to the bytes they stand for; null gives no bytes."""
-    token = {rank: piece for piece, rank in tokenizer.ranks.items()}
+    shipped = Shipped(tokenizer)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(token.__getitem__, i.values.to_numpy().tolist())) if i.is_valid else b""
+        token = shipped.memo.tokenizer.token.__getitem__
+        return pa.array([b"".join(map(token, i.values.to_numpy().tolist())) if i.is_valid else b""
                          for i in ids], pa.binary())
 
     return decode

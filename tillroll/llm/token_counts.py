@@ -8,7 +8,7 @@ context as the split can look at, and the sums above them are updated.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -23,10 +23,10 @@ LOOK_AHEAD = 3
 class TokenTree:
     """Characters and tokens of a text's blocks, summed over a binary tree."""
 
-    def __init__(self, text: str, tokenizer: bpe.Tokenizer, blocks: Sequence[tuple[int, int]] | None = None):
-        """``blocks`` are (characters, tokens) as ``blocks`` gives them; without, the text is encoded."""
+    def __init__(self, text: str, packed_ids: Mapping[str, bytes], blocks: Sequence[tuple[int, int]] | None = None):
+        """``packed_ids`` has four bytes per token of a piece.  ``blocks`` are (characters, tokens) as ``blocks`` gives them; without, the text is encoded."""
         self.text = text
-        self.count = bpe.piece_counter(tokenizer)
+        self.count = lambda piece: len(packed_ids[piece]) // 4
         self.encoded = 0  # characters encoded so far
         leaves = list(blocks) if blocks is not None else self._encode_all()
         self.leaves = 1 << max(len(leaves) - 1, 0).bit_length()
@@ -104,11 +104,13 @@ class TokenTree:
 
 def token_blocks(tokenizer: bpe.Tokenizer):
     """Column function from text to its blocks, to be stored beside it; their tokens add up to the text's."""
+    shipped = bpe.Shipped(tokenizer)
 
     @F.arrow_udf("array<struct<chars:int,tokens:int>>")
     def build(text: pa.Array) -> pa.Array:
+        memo = shipped.memo
         kind = pa.list_(pa.struct([("chars", pa.int32()), ("tokens", pa.int32())]))
-        return pa.array([[{"chars": c, "tokens": t} for c, t in TokenTree(x or "", tokenizer).blocks]
+        return pa.array([[{"chars": c, "tokens": t} for c, t in TokenTree(x or "", memo).blocks]
                          for x in text.to_pylist()], kind)
 
     return build
@@ -121,12 +123,13 @@ def recount(tokenizer: bpe.Tokenizer):
     replacement deletes.  Without edits the stored counts are added up.
     ``n_encoded`` is how many characters had to be encoded.
     """
+    shipped = bpe.Shipped(tokenizer)
 
     @F.arrow_udf("struct<text:string,n_tokens:bigint,n_encoded:bigint>")
     def apply(text: pa.Array, blocks: pa.Array, edits: pa.Array) -> pa.Array:
-        out = []
+        out, memo = [], shipped.memo
         for t, b, changes in zip(text.to_pylist(), blocks.to_pylist(), edits.to_pylist()):
-            tree = TokenTree(t or "", tokenizer, None if b is None else [(x["chars"], x["tokens"]) for x in b])
+            tree = TokenTree(t or "", memo, None if b is None else [(x["chars"], x["tokens"]) for x in b])
             for e in changes or ():
                 tree.edit(e["start"], e["end"], e["replacement"] or "")
             out.append((tree.text, tree.total, tree.encoded))
