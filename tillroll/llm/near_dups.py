@@ -32,8 +32,8 @@ PERCENT = 80
 #: Independent trees; a pair at the threshold is missed by one with a chance of about 0.4.
 TREES = 16
 TOKENS = 64
-FIRST_DEPTH = 3
-LAST_DEPTH = 6
+FIRST_DEPTH = 4
+LAST_DEPTH = 7
 #: Sets compared at once with each other.
 BLOCK = 256
 
@@ -121,10 +121,10 @@ def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     shared = np.bincount(column, minlength=len(value)) > 1
     column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(1, (1 << 22) // len(sets))
+    width = min(int(shared.sum()), max(1, (1 << 22) // len(sets)))
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
-    for first in range(0, int(shared.sum()), width):
+    for first in range(0, int(shared.sum()), max(width, 1)):
         lo, hi = np.searchsorted(column, [first, first + width])
         table = np.zeros((len(sets), width), np.float32)
         table[row[lo:hi], column[lo:hi] - first] = 1
@@ -142,13 +142,28 @@ def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _compare_cells(percent: int):
-    """Links within each run of equal (node, i, j); the rows come sorted by them."""
+    """Links within each run of equal (node, i, j); the rows come sorted by them.
+
+    A task leaves out links between sets that its earlier links connect already.
+    """
+    leader: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := leader.setdefault(x, x)) != x:
+            leader[x] = x = leader[up]
+        return x
+
     def found(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows)
         ids = table.column("set_id").to_numpy()
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
-        pairs = np.array(_links(sets, percent), np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
+        new = []
+        for i, j in _links(sets, percent):
+            a, b = int(ids[i]), int(ids[j])
+            if top(a) != top(b):
+                leader[top(b)] = top(a)
+                new.append((a, b))
+        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in new], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -218,8 +233,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
     cells = (small[0].withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("set_id", "node", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j")))
-    links = (cells.join(sets, "set_id").repartition("node", "i", "j").sortWithinPartitions("node", "i", "j")
-             .mapInArrow(_compare_cells(percent), "a long, b long").distinct())
+    links = reliable_checkpoint(
+        cells.join(sets, "set_id").repartition("node", "i", "j").sortWithinPartitions("node", "i", "j")
+        .mapInArrow(_compare_cells(percent), "a long, b long").distinct())
     ids = [first.select(F.col("set_id").alias(c), F.col("first_id").alias(f"id_{c}")) for c in "ab"]
     components = connected_components(links.join(ids[0], "a").join(ids[1], "b"), "id_a", "id_b")
 
