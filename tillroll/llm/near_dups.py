@@ -35,7 +35,7 @@ TOKENS = 64
 FIRST_DEPTH = 4
 LAST_DEPTH = 7
 #: Sets compared at once with each other.
-BLOCK = 256
+BLOCK = 512
 
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
