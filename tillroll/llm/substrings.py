@@ -134,8 +134,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     windows = known.mapInArrow(_candidates(bits, size), "window long, id long, place int")
     first = reliable_checkpoint(windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                                 .where("first < last").select("window", "first"))
-    places = reliable_checkpoint(windows.join(first, "window").where("id > first").select("id", "place").distinct()
-                                 .groupBy("id").agg(F.collect_list("place").alias("places")))
+    places = reliable_checkpoint(windows.join(first, "window").where("id > first").groupBy("id").agg(F.collect_list("place").alias("places")))
 
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,kept:string>")
     def keep(text: pa.Array, places: pa.Array) -> pa.Array:
