@@ -83,7 +83,7 @@ class LanguageModels:
         self.limit = np.full(len(self.languages), np.inf)
         self.sharpness = 1.0
         levels = {name: self._levels(*counts[name]) for name in self.languages}
-        for k in range(1, ORDER + 1):
+        for k in range(1, ORDER + 1 if counts else 1):
             self._add_length([levels[name][k - 1] for name in self.languages])
 
     @staticmethod
