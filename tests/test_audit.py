@@ -112,6 +112,7 @@ def test_audit_log_appends_two_rows_without_touching_earlier_ones(spark, sf001):
     mine = log.where(F.col("run_id") == "r-1").orderBy("log_ts").collect()
     assert [(r.process_name, r.status, r.message) for r in mine] == [
         ("MY_PROCESS", "STARTED", "Process initiated"), ("MY_PROCESS", "FAILED", "Error: x")]
+    assert [r.user_identity for r in log.where("run_id = 'r-1'").collect()] == [None, None]
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 64])

@@ -110,3 +110,28 @@ def test_export_round_trips_every_row(spark, sf001):
         assert row.row_count == source.count()
         assert source.schema == back.schema
         assert source.exceptAll(back).count() == 0 and back.exceptAll(source).count() == 0
+
+
+def test_report_covers_the_compared_pairs_with_hints_and_examples(spark, sf001):
+    path = os.path.join(tempfile.mkdtemp(prefix="report-"), "report")
+    rows = {r.check: r for r in reconciliation.recon_report(spark, sf001, path=path).collect()}
+    verdicts = reconciliation.recon_verdicts(spark, sf001).collect()
+    assert rows["overall"].failed == sum(v.match_status != "PASS" for v in verdicts) == 1
+    assert rows["data"].recommendation == "Data values mismatch in latest_vs_previous. Check aggregation logic."
+    saved = [json.loads(line) for f in os.listdir(path) if f.endswith(".json") for line in open(os.path.join(path, f))]
+    data = [r for r in saved if r["check"] == "data"][0]
+    assert data["differences"] > 0 and 1 <= len(json.loads(data["examples"])) <= 10
+
+
+def test_unreadable_side_gives_an_error_verdict(spark, tmp_path):
+    (tmp_path / "broken.parquet").write_bytes(b"PAR1 made up for the test, not a table PAR1")
+    history = spark.read.schema("run_id string, region_id long, category_id long, total_revenue decimal(20,2), "
+                                "avg_order_value decimal(14,6), category_rank int").parquet(str(tmp_path))
+    assert reconciliation.verdicts_for(history, [("broken", "a", "b")]).first().match_status == "ERROR"
+
+
+def test_exact_comparison_of_long_decimals(spark):
+    make = lambda v: spark.sql(f"SELECT 1 AS k, CAST('{v}' AS DECIMAL(20,2)) AS v")
+    left, right = make("100000000000000.01"), make("100000000000000.02")
+    assert rc.keyed_differences(left, right, ["k"], compare=["v"], rel_tol=0.0).count() == 1
+    assert rc.keyed_differences(left, left, ["k"], compare=["v"], rel_tol=0.0).count() == 0

@@ -138,3 +138,21 @@ def test_summary_over_a_million_rows_is_fast(spark):
     appended = sales_summary.process_sales_data(spark, folder, "2022-01-01", "2026-12-31")
     assert appended.count() == 100
     assert time.perf_counter() - start < 300
+
+
+def test_totals_of_odd_amounts(spark):
+    import datetime as dt
+    import math
+
+    from tillroll.operators import sales_summary as ss
+
+    day = dt.date(2023, 5, 1)
+    rows = [("nan", math.nan, day), ("nan", 1.0, day), ("huge", 1e21, day), ("huge", 1.0, day),
+            ("plain", 0.1, day), ("plain", 0.2, day), ("null", None, day), ("endless", math.inf, day)]
+    sales = spark.createDataFrame(rows, "product_id string, sales double, sale_date date")
+    got = {r.product_id: r.total_sales for r in ss.product_totals(sales, day, day).collect()}
+    assert math.isnan(got["nan"]) and got["huge"] == 1e21 and got["plain"] == 0.3
+    assert got["null"] is None and got["endless"] == math.inf
+    sales.createOrReplaceTempView("odd_amounts")
+    bound = {r.product_id: r.total_sales for r in ss.bound_product_totals(spark, "odd_amounts", day, day).collect()}
+    assert math.isnan(bound.pop("nan")) and bound == {k: v for k, v in got.items() if k != "nan"}

@@ -159,3 +159,26 @@ def test_escaped_delimited_text_round_trips_any_value(spark):
     delimited.write_delimited(df, path, escaped=True)
     back = delimited.read_delimited(spark, path, schema, escaped=True)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_lines_with_leftover_line_ends_are_rejected(spark):
+    from tillroll.operators.feed import checked_lines
+
+    # Made-up feed lines: one carriage return is part of the format, more are not.
+    lines = [("f", i, line) for i, line in enumerate(
+        ["7,2024-01-02,3,1.5\r", "7,2024-01-02,3,1.5\r\r", "7,2024-01-02,3,1.5\n", "7,2024-01-02\n,3,1.5"])]
+    checked = checked_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    reason = next(c for c in checked.columns if "reason" in c)
+    assert [r[reason] is None for r in checked.orderBy("line_no").collect()] == [True, False, False, False]
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, sf001):
+    from tillroll.plans.quality import sample_order_lines
+
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        whole = sorted(map(repr, sample_order_lines(spark, sf001, 0.05).collect()))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        assert sorted(map(repr, sample_order_lines(spark, sf001, 0.05).collect())) == whole and whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

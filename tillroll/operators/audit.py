@@ -59,6 +59,10 @@ def current_user(spark: SparkSession | None = None) -> str:
         return FALLBACK_USER
 
 
+# Stands for the user of the Spark session; None is an unknown user, stored as null.
+SESSION_USER = "<session user>"
+
+
 @dataclasses.dataclass(frozen=True)
 class RunContext:
     """Immutable identity of one run; every stamped value comes from here."""
@@ -71,16 +75,16 @@ class RunContext:
 
     @classmethod
     def new(cls, process_name: str, *, run_id: str | None = None, load_ts: _dt.datetime | None = None,
-            user: str | None = None, source_system: str = SOURCE_SYSTEM,
+            user: str | None = SESSION_USER, source_system: str = SOURCE_SYSTEM,
             spark: SparkSession | None = None) -> "RunContext":
         return cls(process_name, run_id or str(uuid.uuid4()), load_ts or _now(),
-                   user if user is not None else current_user(spark), source_system)
+                   current_user(spark) if user is SESSION_USER else user, source_system)
 
 
 def log_row_frame(spark: SparkSession, ctx: RunContext, status: str, message: str,
                   ts: _dt.datetime | None = None) -> DataFrame:
     return spark.createDataFrame([(ctx.process_name, ctx.run_id, status, ts or _now(), message, ctx.user)],
-                                 LOG_SCHEMA)
+                                 LOG_SCHEMA).coalesce(1)
 
 
 class ControlLog:
@@ -103,7 +107,7 @@ class ControlLog:
         """Append several rows of one run in a single write, each stamped when it was recorded."""
         rows = [(ctx.process_name, ctx.run_id, status, ts, message, ctx.user) for status, message, ts in
                 ((status, message, _now()) for status, message in entries)]
-        self.append(self.spark.createDataFrame(rows, LOG_SCHEMA))
+        self.append(self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1))
 
     def run_rows(self, run_id: str) -> DataFrame:
         return self.spark.table(self.table).where(F.col("run_id") == F.lit(run_id))

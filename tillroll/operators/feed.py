@@ -30,8 +30,8 @@ TRANSACTION_SCHEMA = StructType([
     StructField("customer_id", LongType()),
     StructField("amount", DoubleType()),
 ])
-ID_PATTERN = r"^ *[+-]?[0-9]+ *$"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+ID_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 TYPED_COLUMNS = ["transaction_id", "transaction_date", "customer_id", "amount", "file_name", "line_no"]
 
 
@@ -41,7 +41,7 @@ def _id(raw: Column) -> Column:
 
 def checked_lines(feed: DataFrame) -> DataFrame:
     """Every feed line with its typed fields and a rejection reason (null when valid)."""
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), r"\r\z", "")
     parts = F.split(body, ",", -1)
     tid_raw, date_raw, cid_raw, amt_raw = (F.get(parts, i) for i in range(4))
     tid, cid = _id(tid_raw), _id(cid_raw)

@@ -111,7 +111,9 @@ def keyed_differences(left: DataFrame, right: DataFrame, key: list[str], compare
     changed = F.lit(False)
     for c in exact:
         changed = changed | ~F.col(f"left_{c}").eqNullSafe(F.col(f"right_{c}"))
-    for c in compare:
+    for c in compare if rel_tol == 0 else ():
+        changed = changed | ~F.col(f"left_{c}").eqNullSafe(F.col(f"right_{c}"))
+    for c in compare if rel_tol else ():
         lv, rv = F.col(f"left_{c}").cast("double"), F.col(f"right_{c}").cast("double")
         tol = F.lit(float(rel_tol)) * F.greatest(F.abs(lv), F.abs(rv))
         changed = changed | F.coalesce(F.abs(lv - rv) > tol, ~lv.eqNullSafe(rv))
@@ -156,8 +158,7 @@ def report(verdicts: DataFrame) -> DataFrame:
                F.lit("row_count")),
         F.when((F.col("match_status") != ERROR) & ~F.coalesce(F.col("schema_match"), F.lit(False)),
                F.lit("schema")),
-        F.when((F.col("match_status") == FAIL) & F.col("row_count_match") & F.col("schema_match")
-               & ~F.coalesce(F.col("data_match"), F.lit(False)), F.lit("data")),
+        F.when((F.col("match_status") == FAIL) & ~F.coalesce(F.col("data_match"), F.lit(False)), F.lit("data")),
     )
     failed_checks = (verdicts.where(F.col("match_status") != PASS)
                      .select("table_name", F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("check")))
@@ -167,8 +168,16 @@ def report(verdicts: DataFrame) -> DataFrame:
     passed, failed = int(totals["passed"]), int(totals["failed"])
     overall_pass = failed == 0 and passed > 0
     overall = verdicts.sparkSession.createDataFrame([(None, "overall")], "table_name string, check string")
+    hint = (F.when(F.col("check") == "row_count", F.concat(F.lit("Row count mismatch in "), "table_name",
+                                                          F.lit(". Review data filtering logic.")))
+            .when(F.col("check") == "schema", F.concat(F.lit("Schema mismatch in "), "table_name",
+                                                       F.lit(". Verify column names and data types.")))
+            .when(F.col("check") == "data", F.concat(F.lit("Data values mismatch in "), "table_name",
+                                                     F.lit(". Check aggregation logic.")))
+            .when(F.col("check") == "error", F.concat(F.lit("Comparison failed for "), "table_name", F.lit(".")))
+            .when(F.lit(overall_pass), F.lit("All validations passed successfully. Migration is ready for production.")))
     return (failed_checks.unionByName(overall)
-            .select("table_name", "check", F.lit(overall_pass).alias("overall_pass"),
+            .select("table_name", "check", hint.alias("recommendation"), F.lit(overall_pass).alias("overall_pass"),
                     F.lit(passed).cast("bigint").alias("passed"), F.lit(failed).cast("bigint").alias("failed")))
 
 

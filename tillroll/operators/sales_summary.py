@@ -17,15 +17,24 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import canonical_code
 
 
-# Amounts are summed as exact decimals and converted to double once, so a
-# total does not depend on how rows are split across tasks: recomputing the
-# same summary (on a retry, or from an exported copy) gives the same bits.
-EXACT_AMOUNT = "decimal(38,18)"
+def exact_sum_sql(c: str) -> str:
+    """SQL for the sum of a float or double column, returned as a double.
+
+    Amounts below 1e10 are summed as exact decimals and converted once, so a
+    total does not depend on how rows are split across tasks: recomputing the
+    same summary (on a retry, or from an exported copy) gives the same bits.
+    A group that holds NaN, an infinity or a larger amount, or whose exact sum
+    leaves the decimal's range, is summed in doubles.
+    """
+    value = f"CAST({c} AS DOUBLE)"
+    exact = f"TRY_SUM(CASE WHEN abs({value}) < 1e10 THEN CAST({value} AS DECIMAL(38,18)) END)"
+    return (f"CASE WHEN COALESCE(BOOL_AND(abs({value}) < 1e10), TRUE) THEN COALESCE(CAST({exact} AS DOUBLE), SUM({value})) "
+            f"ELSE SUM({value}) END")
 
 
 def exact_sum(c: str) -> Column:
-    """Order-independent sum of a float or double column, returned as a double."""
-    return F.sum(F.col(c).cast("double").cast(EXACT_AMOUNT)).cast("double")
+    """``exact_sum_sql`` as a column."""
+    return F.expr(exact_sum_sql(c))
 
 
 def in_range(sales: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
@@ -47,7 +56,7 @@ def non_null_totals(totals: DataFrame) -> DataFrame:
 def bound_product_totals(spark: SparkSession, view: str, start: _dt.date, end: _dt.date) -> DataFrame:
     """Product totals written as SQL with the dates bound as parameters, never pasted in."""
     return spark.sql(
-        f"SELECT product_id, CAST(SUM(CAST(CAST(sales AS DOUBLE) AS {EXACT_AMOUNT})) AS DOUBLE) AS total_sales "
+        f"SELECT product_id, {exact_sum_sql('sales')} AS total_sales "
         f"FROM {view} "
         "WHERE sale_date BETWEEN :start_date AND :end_date GROUP BY product_id",
         args={"start_date": start, "end_date": end},

@@ -52,7 +52,7 @@ class AuditedTopCategories:
 
     def run(self, order_lines: DataFrame, products: DataFrame, regions: DataFrame, *,
             as_of=None, months: int = 12, k: int = 3, run_id: str | None = None,
-            load_ts: _dt.datetime | None = None, user: str | None = None,
+            load_ts: _dt.datetime | None = None, user: str | None = audit.SESSION_USER,
             source_system: str = audit.SOURCE_SYSTEM) -> RunResult:
         ctx = audit.RunContext.new(PROCESS_NAME, run_id=run_id, load_ts=load_ts, user=user,
                                    source_system=source_system, spark=self.spark)
@@ -155,7 +155,7 @@ def rerun_snapshot(spark: SparkSession, data_dir: str, run_id: str | None = None
 
 
 def audit_log(spark: SparkSession, data_dir: str, process_name: str = PROCESS_NAME, run_id: str | None = None,
-              user: str | None = None, start: _dt.datetime | None = None, end: _dt.datetime | None = None,
+              user: str | None = audit.SESSION_USER, start: _dt.datetime | None = None, end: _dt.datetime | None = None,
               final_status: str = audit.SUCCESS, message: str = "Process completed in 0.00s. Records: 0",
               *, workspace: Workspace | None = None) -> DataFrame:
     """Append one run's STARTED and closing rows to a copy of the control log; return the log."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import identity, quality, sketches
 from tillroll.sources.tables import read_input
@@ -45,10 +46,12 @@ def approx_heavy_products(spark: SparkSession, data_dir: str, share: float = 0.0
 def sample_order_lines(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of order lines.
 
-    Sampling is applied directly to the table scan, so a recomputed task
-    reads the same rows in the same order and keeps the same sample.
+    A row is drawn by a hash of the seed, its file and its place there, so
+    the sample does not depend on how files are split into tasks.
     """
-    return read_input(spark, data_dir, "order_lines").sample(withReplacement=False, fraction=fraction, seed=seed)
+    lines = read_input(spark, data_dir, "order_lines")
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return lines.where(draw < F.lit(int(fraction * (1 << 40)))).select(*lines.columns)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

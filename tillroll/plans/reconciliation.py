@@ -8,8 +8,11 @@ the run stored before it (``right``).
 
 from __future__ import annotations
 
+import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,8 +101,8 @@ def verdicts_for(history: DataFrame, pairs: list[tuple[str, str, str]]) -> DataF
     out = None
     for name, left_run, right_run in pairs:
         try:
-            stats = rc.bag_stats(version(history, left_run), version(history, right_run))
-        except Exception:  # a side that cannot be read is reported, not raised
+            stats = reliable_checkpoint(rc.bag_stats(version(history, left_run), version(history, right_run)))
+        except (PySparkException, Py4JJavaError):  # a side that cannot be read is reported, not raised
             stats = None
         v = rc.verdict(name, stats, schema_match=True)
         out = v if out is None else out.unionByName(v)
@@ -118,32 +121,45 @@ def recon_verdicts(spark: SparkSession, data_dir: str,
     return verdicts_for(history, pairs or _default_pairs(history))
 
 
-def save_report(report: DataFrame, path: str) -> None:
-    """Save a validation report as JSON (the report has one row per failed check)."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+def differing_rows(history: DataFrame, pair: tuple[str, str, str], most: int = 10) -> list[dict]:
+    """The first ``most`` differing rows of a pair by key, with both sides' values."""
+    _, left, right = pair
+    diff = rc.keyed_differences(version(history, left), version(history, right), KEY,
+                                compare=["total_revenue", "avg_order_value"], exact=["category_rank"])
+    return [row.asDict() for row in diff.orderBy(*KEY).limit(most).collect()]
 
 
-def validation_report(verdicts: DataFrame, path: str, *, fail_on_mismatch: bool = True) -> DataFrame:
-    """Build the report, save it as JSON, and fail unless every pair passed."""
+def save_report(report: DataFrame, path: str, details: list[tuple[str, int | None, str]] = ()) -> None:
+    """Save a report as JSON; ``details`` add each failed pair's number of differing rows and examples."""
+    known = report.sparkSession.createDataFrame(list(details), "table_name string, differences long, examples string")
+    report.join(F.broadcast(known), "table_name", "left").coalesce(1).write.mode("overwrite").json(path)
+
+
+def validation_report(verdicts: DataFrame, path: str, *, fail_on_mismatch: bool = True,
+                      details: list[tuple[str, int | None, str]] = ()) -> DataFrame:
+    """Build the report, save it as JSON, and by default end as failed unless every pair passed."""
     report = reliable_checkpoint(rc.report(verdicts))
-    save_report(report, path)
+    save_report(report, path, details)
     if fail_on_mismatch and not report.where(F.col("check") == "overall").first()["overall_pass"]:
         raise ValidationFailed(f"validation failed; report saved to {path}")
     return report
 
 
 def recon_report(spark: SparkSession, data_dir: str, pairs: list[tuple[str, str, str]] | None = None,
-                 path: str | None = None) -> DataFrame:
-    """Validation report over compared pairs, saved as JSON; a failing report fails the job.
+                 path: str | None = None, *, fail_on_mismatch: bool = False) -> DataFrame:
+    """Validation report over the same pairs as ``recon_verdicts``, saved as JSON with examples.
 
-    By default the newest three runs are each checked against a re-read of
-    themselves, the consistency check run after every load.
+    A scheduled job passes ``fail_on_mismatch`` to end as failed once a report
+    that does not pass is saved.
     """
     history = _history(spark, data_dir)
-    if pairs is None:
-        pairs = [(f"run_{r}", r, r) for r in _latest_run_ids(history, 3)]
-    path = path or Workspace(spark, "recon_report").path("validation_report")
-    return validation_report(verdicts_for(history, pairs), path)
+    pairs = pairs or _default_pairs(history)
+    verdicts = reliable_checkpoint(verdicts_for(history, pairs))
+    failed = {r["table_name"]: r["differences"] for r in verdicts.where(F.col("match_status") == rc.FAIL).collect()}
+    details = [(pair[0], failed[pair[0]], json.dumps(differing_rows(history, pair), default=str))
+               for pair in pairs if pair[0] in failed]
+    return validation_report(verdicts, path or Workspace(spark, "recon_report").path("validation_report"),
+                             fail_on_mismatch=fail_on_mismatch, details=details)
 
 
 def recon_numeric_stats(spark: SparkSession, data_dir: str, left_run: str | None = None,
