@@ -6,8 +6,10 @@ import math
 import random
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
+from tillroll.llm import near_dups
 from tillroll.llm.near_dups import near_duplicates
 from tillroll.llm.substrings import remove_repeats
 from tillroll.llm.top_k import quantized, top_inner_products
@@ -30,7 +32,9 @@ def made_up_documents():
     return rows
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [near_dups.BLOCK, 8])  # 8: groups of copies spread over many blocks
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dups, "BLOCK", block)
     rows = made_up_documents()
     sets = []
     for text in rows:

@@ -10,7 +10,9 @@ small ones are compared exhaustively on the full sets.
 
 Documents with equal sets travel as one.  Links found in a node are reduced to
 a spanning forest, which keeps all connections and never lists all pairs.
-Nodes too large for one task are compared block against block in many tasks.
+Nodes too large for one task are first compared within random blocks, which
+connects most of a group of copies; then, block against block, only sets that
+are not connected yet.
 """
 
 from __future__ import annotations
@@ -184,6 +186,25 @@ def _compare_cells(percent: int):
     return run
 
 
+def _cells_across(grouped: DataFrame) -> DataFrame:
+    """Cells (set_id, node, i, j) in which all sets of a node meet that are not of the same component yet.
+
+    Members of the node's largest component meet only the sets outside it, so
+    a node costs its size, not its square, once its copies are connected.
+    """
+    parts = grouped.groupBy("node", "component").agg(F.count("*").alias("sets"))
+    nodes = (parts.groupBy("node").agg(F.max_by("component", F.struct("sets", "component")).alias("main"),
+                                       F.ceil(F.max("sets") / BLOCK).cast("int").alias("inner"),
+                                       F.ceil((F.sum("sets") - F.max("sets")) / BLOCK).cast("int").alias("outer"))
+             .where("outer > 0"))
+    inside = F.col("component") == F.col("main")
+    draw = F.xxhash64("set_id")
+    own = F.when(inside, F.pmod(draw, "inner")).otherwise(F.col("inner") + F.pmod(draw, "outer")).cast("int")
+    others = F.sequence(F.when(inside, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    return (grouped.join(nodes, "node").select("set_id", "node", own.alias("own"), F.explode(others).alias("other"))
+            .select("set_id", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *, size: int = SHINGLE,
                     percent: int = PERCENT) -> DataFrame:
     """(key, n_shingles, component_id, kept) per row of ``docs``.
@@ -229,15 +250,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
 
     for more in small[1:]:
         small[0] = small[0].union(more)
-    blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-    cells = (small[0].withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("set_id", "node", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j")))
-    links = reliable_checkpoint(
-        cells.join(sets, "set_id").repartition("node", "i", "j").sortWithinPartitions("node", "i", "j")
-        .mapInArrow(_compare_cells(percent), "a long, b long").distinct())
     ids = [first.select(F.col("set_id").alias(c), F.col("first_id").alias(f"id_{c}")) for c in "ab"]
-    components = connected_components(links.join(ids[0], "a").join(ids[1], "b"), "id_a", "id_b")
+
+    def linked(cells: DataFrame) -> DataFrame:
+        links = (cells.join(sets, "set_id").repartition("node", "i", "j").sortWithinPartitions("node", "i", "j")
+                 .mapInArrow(_compare_cells(percent), "a long, b long").distinct())
+        return reliable_checkpoint(links.join(ids[0], "a").join(ids[1], "b").select("id_a", "id_b"))
+
+    own = F.expr(f"pmod(xxhash64(node, set_id), ceil(sets / {BLOCK}))").cast("int")
+    links = linked(small[0].select("set_id", "node", own.alias("i"), own.alias("j")))
+    components = connected_components(links, "id_a", "id_b")
+    large = small[0].where(F.col("sets") > BLOCK)
+    if not large.isEmpty():
+        components = reliable_checkpoint(components)
+        grouped = (large.join(first, "set_id").join(components, F.col("first_id") == components["id"], "left")
+                   .select("node", "set_id", F.coalesce("component", "first_id").alias("component")))
+        components = connected_components(links.union(linked(_cells_across(reliable_checkpoint(grouped)))), "id_a", "id_b")
 
     classes = reliable_checkpoint(first.join(components, first["first_id"] == components["id"], "left")
                                   .select("set_id", F.coalesce("component", "first_id").alias("component")))
