@@ -38,6 +38,8 @@ FIRST_DEPTH = 4
 LAST_DEPTH = 7
 #: Sets compared at once with each other.
 BLOCK = 512
+#: 64-bit words of the table that marks wanted documents: at most so many rows are broadcast, whatever the input.
+MARK_WORDS = 1 << 19
 
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -205,6 +207,18 @@ def _cells_across(grouped: DataFrame) -> DataFrame:
             .select("set_id", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
 
+def _only_wanted(source: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``source`` whose id is in ``wanted``.
+
+    One bit per hashed id, in a table of fixed size, keeps most other rows
+    from the shuffle that decides exactly.
+    """
+    word, bit = F.expr(f"pmod(xxhash64(id), {MARK_WORDS})"), F.expr("shiftleft(1L, cast(pmod(xxhash64(id, 1), 64) AS int))")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return (source.join(F.broadcast(marks), word == F.col("word")).where(F.col("bits").bitwiseAND(bit) != 0)
+            .select("id", "text").join(wanted, "id"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *, size: int = SHINGLE,
                     percent: int = PERCENT) -> DataFrame:
     """(key, n_shingles, component_id, kept) per row of ``docs``.
@@ -228,7 +242,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     members = reliable_checkpoint(placed.join(several, "node").distinct())
 
     wanted = members.select("set_id").distinct().join(first, "set_id").select(F.col("first_id").alias("id"))
-    sets = reliable_checkpoint(source.join(wanted, "id").select("text").mapInArrow(
+    sets = reliable_checkpoint(_only_wanted(source, reliable_checkpoint(wanted)).select("text").mapInArrow(
         _full_sets(size), "set_id long, shingles binary").dropDuplicates(["set_id"]))
 
     small, depth = [], FIRST_DEPTH
