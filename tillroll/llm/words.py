@@ -179,3 +179,16 @@ def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 def word_hash(*text: str) -> np.ndarray:
     """Hashes of single words, as ``words`` gives them."""
     return words(pa.array(text)).hash
+
+
+class RunHashes:
+    """Hashes of runs of consecutive words of any size, after one pass over the words."""
+
+    def __init__(self, w: Words):
+        power, self._inverse = _powers(_WORD_BASE, max(len(w.hash), 1))
+        self._sums = np.zeros(len(w.hash) + 1, np.uint64)
+        np.cumsum(w.hash * power[:len(w.hash)], out=self._sums[1:])
+
+    def __call__(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the ``size`` words from each index on."""
+        return mix((self._sums[at + size] - self._sums[at]) * self._inverse[at])
