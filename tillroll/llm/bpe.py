@@ -177,34 +177,39 @@ def iterate_pieces(text: str, start: int) -> Iterator[str]:
 class Shipped:
     """A tokenizer as plain bytes, unpacked once by each worker process and then shared by its tasks."""
 
-    _unpacked: dict[bytes, _Memo] = {}
+    _unpacked: dict[bytes, Tokenizer] = {}
 
     def __init__(self, tokenizer: Tokenizer):
         self.data = pickle.dumps(tokenizer)
         self.digest = hashlib.sha256(self.data).digest()
 
     @property
-    def memo(self) -> _Memo:
-        """The tokenizer's memo in this process; those of other tokenizers are let go."""
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer in this process; others are let go."""
         known = Shipped._unpacked
         if self.digest not in known:
             known.clear()
-            known[self.digest] = _Memo(pickle.loads(self.data))
+            known[self.digest] = pickle.loads(self.data)
         return known[self.digest]
 
+    def new_memo(self) -> _Memo:
+        """A memo for one task, so that idle workers don't hold on to its memory."""
+        return _Memo(self.tokenizer)
+
 
 def encoder(tokenizer: Tokenizer):
     """Column function from text to its token ids; null counts as empty, without ids."""
     shipped = Shipped(tokenizer)
 
     @F.arrow_udf("array<int>")
-    def encode(text: pa.Array) -> pa.Array:
-        packed_ids = shipped.memo.__getitem__
-        packed = [b"".join(map(packed_ids, pieces(t))) if t else b""
-                  for lo, hi in slices(text) for t in text[lo:hi].to_pylist()]
-        bounds = np.zeros(len(packed) + 1, np.int32)
-        np.cumsum([len(p) // 4 for p in packed], out=bounds[1:])
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        packed_ids = shipped.new_memo().__getitem__
+        for text in texts:
+            packed = [b"".join(map(packed_ids, pieces(t))) if t else b""
+                      for lo, hi in slices(text) for t in text[lo:hi].to_pylist()]
+            bounds = np.zeros(len(packed) + 1, np.int32)
+            np.cumsum([len(p) // 4 for p in packed], out=bounds[1:])
+            yield pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
     return encode
 
@@ -215,7 +220,7 @@ def decoder(tokenizer: Tokenizer):
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        token = shipped.memo.tokenizer.token.__getitem__
+        token = shipped.tokenizer.token.__getitem__
         return pa.array([b"".join(map(token, i.values.to_numpy().tolist())) if i.is_valid else b""
                          for i in ids], pa.binary())
 

@@ -228,12 +228,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     ``component_id`` is the smallest key reachable over links, and ``kept``
     marks the row that has it.  A text with fewer words is one shingle; null
     texts and texts without words are linked with nothing.  Keys are expected
-    to be unique integers; a row with a null key gets a null component and is
-    kept.
+    to be unique, of any type that can be ordered; a row with a null key gets a
+    null component and is kept.
     """
     source = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    kind = source.schema["id"].dataType.simpleString()
     documents = reliable_checkpoint(source.mapInArrow(
-        _start_trees(size, percent), "id long, n_shingles long, set_id long, nodes array<long>"))
+        _start_trees(size, percent), f"id {kind}, n_shingles long, set_id long, nodes array<long>"))
     filled = documents.where("n_shingles > 0 AND id IS NOT NULL")
     first = reliable_checkpoint(filled.groupBy("set_id").agg(F.min("id").alias("first_id")))
     placed = filled.select("set_id", F.explode("nodes").alias("node"))
@@ -267,7 +268,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     ids = [first.select(F.col("set_id").alias(c), F.col("first_id").alias(f"id_{c}")) for c in "ab"]
 
     def linked(cells: DataFrame) -> DataFrame:
-        links = (cells.join(sets, "set_id").repartition("node", "i", "j").sortWithinPartitions("node", "i", "j")
+        # A set is looked up once for all its cells, whose number the trees bound.
+        by_set = cells.groupBy("set_id").agg(F.collect_list(F.struct("node", "i", "j")).alias("cells"))
+        links = (by_set.join(sets, "set_id").select("set_id", "shingles", F.inline("cells"))
+                 .repartition("node", "i", "j").sortWithinPartitions("node", "i", "j")
                  .mapInArrow(_compare_cells(percent), "a long, b long").distinct())
         return reliable_checkpoint(links.join(ids[0], "a").join(ids[1], "b").select("id_a", "id_b"))
 

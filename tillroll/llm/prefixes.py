@@ -125,23 +125,26 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, key: s
 
 def _list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One digest per (conv, depth); the rows come sorted by them and by part."""
-    last, digest = None, None
+    last, digest, done = None, None, []
 
-    def row() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"conv": [last[0]], "depth": pa.array([last[1]], pa.int32()),
-                                           "ends_sha256": [digest.hexdigest()]})
+    def finished() -> pa.RecordBatch:
+        columns = [pa.array([r[i] for r in done], kind) for i, kind in enumerate((pa.int64(), pa.int32(), pa.string()))]
+        done.clear()
+        return pa.RecordBatch.from_arrays(columns, ["conv", "depth", "ends_sha256"])
 
     for batch in batches:
         for conv, depth, ids in zip(*(batch.column(c).to_pylist() for c in ("conv", "depth", "ids"))):
-            if (conv, depth) != last:
+            if (conv, depth) == last:
+                digest.update(b",")
+            else:
                 if digest:
-                    yield row()
+                    done.append((*last, digest.hexdigest()))
                 last, digest = (conv, depth), hashlib.sha256()
-            else:
-                digest.update(b",")
             digest.update(ids.encode())
+        yield finished()
     if digest:
-        yield row()
+        done.append((*last, digest.hexdigest()))
+        yield finished()
 
 
 def end_list_digests(ends: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ context as the split can look at, and the sums above them are updated.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe
+from tillroll.llm.words import slices
 
 BLOCK_PIECES = 32
 # Where a piece ends is decided by at most so many characters from its start, or by the one after its end.
@@ -107,11 +108,12 @@ def token_blocks(tokenizer: bpe.Tokenizer):
     shipped = bpe.Shipped(tokenizer)
 
     @F.arrow_udf("array<struct<chars:int,tokens:int>>")
-    def build(text: pa.Array) -> pa.Array:
-        memo = shipped.memo
+    def build(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memo = shipped.new_memo()
         kind = pa.list_(pa.struct([("chars", pa.int32()), ("tokens", pa.int32())]))
-        return pa.array([[{"chars": c, "tokens": t} for c, t in TokenTree(x or "", memo).blocks]
-                         for x in text.to_pylist()], kind)
+        for text in texts:
+            yield pa.array([[{"chars": c, "tokens": t} for c, t in TokenTree(x or "", memo).blocks]
+                            for lo, hi in slices(text) for x in text[lo:hi].to_pylist()], kind)
 
     return build
 
@@ -126,14 +128,17 @@ def recount(tokenizer: bpe.Tokenizer):
     shipped = bpe.Shipped(tokenizer)
 
     @F.arrow_udf("struct<text:string,n_tokens:bigint,n_encoded:bigint>")
-    def apply(text: pa.Array, blocks: pa.Array, edits: pa.Array) -> pa.Array:
-        out, memo = [], shipped.memo
-        for t, b, changes in zip(text.to_pylist(), blocks.to_pylist(), edits.to_pylist()):
-            tree = TokenTree(t or "", memo, None if b is None else [(x["chars"], x["tokens"]) for x in b])
-            for e in changes or ():
-                tree.edit(e["start"], e["end"], e["replacement"] or "")
-            out.append((tree.text, tree.total, tree.encoded))
-        return pa.StructArray.from_arrays([pa.array([r[i] for r in out], kind) for i, kind in enumerate(
-            (pa.string(), pa.int64(), pa.int64()))], ["text", "n_tokens", "n_encoded"])
+    def apply(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        memo = shipped.new_memo()
+        for text, blocks, edits in columns:
+            out = []
+            for lo, hi in slices(text):
+                for t, b, changes in zip(*(c[lo:hi].to_pylist() for c in (text, blocks, edits))):
+                    tree = TokenTree(t or "", memo, None if b is None else [(x["chars"], x["tokens"]) for x in b])
+                    for e in changes or ():
+                        tree.edit(e["start"], e["end"], e["replacement"] or "")
+                    out.append((tree.text, tree.total, tree.encoded))
+            yield pa.StructArray.from_arrays([pa.array([r[i] for r in out], kind) for i, kind in enumerate(
+                (pa.string(), pa.int64(), pa.int64()))], ["text", "n_tokens", "n_encoded"])
 
     return apply
