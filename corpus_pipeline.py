@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, mixing, near_dups, secrets, toxicity
-from tillroll.sources.workspace import shared_root
+from tillroll.sources.workspace import delete_folder, shared_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,12 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its 5-word shingles, the one with the smallest id.
 
-    Rows that repeat an id count as one document; rows without id all stay.
+    Different texts with one id are different documents.  Rows without id come
+    last in their group; of rows with equal id and text, any one stays.
     """
-    rejected = near_dups.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (docs.withColumn("_own", own).join(rejected, "doc_id", "left_anti")
-            .dropDuplicates(["doc_id", "_own"]).select(docs.columns))
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+                   F.xxhash64("text").alias("text"))
+    named = docs.select(own.alias("own"), "text", F.struct("*").alias("doc"))
+    rejected = near_dups.near_duplicates(named.select("own", "text").dropDuplicates(["own"]), "own").where("NOT kept")
+    return named.join(rejected, "own", "left_anti").dropDuplicates(["own"]).select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +55,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids and their number, in place of its text."""
+    """Each document with its token ids and their number in place of its text."""
     tokenizer = bpe.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.select("doc_id", "lang", "source", bpe.encoder(tokenizer)("text").alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    others = [c for c in docs.columns if c not in ("text", "ids", "n_tokens")]
+    return docs.select(*others, bpe.encoder(tokenizer)("text").alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
@@ -69,10 +71,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each stage's result is written to the shared folder and read again."""
+    """Apply all stages to the documents.
+
+    Each stage's result is written to the shared folder and read again; it is
+    deleted once the next one is written.
+    """
     folder = f"{shared_root(spark)}/pipeline-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            delete_folder(spark, f"{folder}/{number - 1}")
     return docs

@@ -31,8 +31,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         def order(c: str) -> Column:
             return F.struct(F.xxhash64(F.lit(turn), c).alias("hash"), F.col(c).alias("id"))
 
-        step = (links.union(links.select("b", "a")).groupBy("a").agg(F.min(order("b")).alias("near"))
-                .select(F.col("a").alias("v"), F.least(order("a"), "near")["id"].alias("to")))
+        step = reliable_checkpoint(links.union(links.select("b", "a")).groupBy("a").agg(F.min(order("b")).alias("near"))
+                                   .select(F.col("a").alias("v"), F.least(order("a"), "near")["id"].alias("to")))
         pointers = reliable_checkpoint(_follow(_follow(step)))
         links = reliable_checkpoint(_relabel(_relabel(links, pointers, "a"), pointers, "b")
                                     .where("a <> b")
