@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import words as W
 from tillroll.operators.graph import connected_components
-from tillroll.sources.workspace import reliable_checkpoint
+from tillroll.sources.workspace import release_finished_steps, reliable_checkpoint
 
 #: Shingle words and least similarity in percent.
 SHINGLE = 5
@@ -248,6 +248,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
 
     small, depth = [], FIRST_DEPTH
     while True:
+        release_finished_steps(docs.sparkSession)
         nodes = reliable_checkpoint(members.groupBy("node").agg(
             F.count("*").alias("sets"), F.expr("bit_xor(xxhash64(set_id))").alias("which")).where("sets > 1"))
         large = F.col("sets") > BLOCK
