@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import collections
 import json
 import os
@@ -135,3 +137,19 @@ def test_exact_comparison_of_long_decimals(spark):
     left, right = make("100000000000000.01"), make("100000000000000.02")
     assert rc.keyed_differences(left, right, ["k"], compare=["v"], rel_tol=0.0).count() == 1
     assert rc.keyed_differences(left, left, ["k"], compare=["v"], rel_tol=0.0).count() == 0
+
+
+def test_report_has_examples_for_repeats_and_doubled_keys(spark):
+    stamp = (None, None, None, None)
+
+    def run(name, *rows):
+        return [(name, 1, c, Decimal(t), Decimal("1"), 1, *stamp) for c, t in rows]
+
+    schema = ("run_id string, region_id long, category_id long, total_revenue decimal(20,2), avg_order_value decimal(14,6), "
+              "category_rank int, load_ts timestamp, load_date date, update_date timestamp, source_system string")
+    history = spark.createDataFrame(run("a", (1, "5"), (2, "6")) + run("b", (1, "5"), (1, "5"), (2, "6"))
+                                    + run("c", (1, "5"), (1, "7"), (2, "6")), schema)
+    repeated = reconciliation.differing_rows(history, ("p", "a", "b"))
+    assert [(r["category_id"], r["side"], r["surplus"]) for r in repeated] == [(1, "right", 1)]
+    doubled = reconciliation.differing_rows(history, ("p", "a", "c"))
+    assert [(r["total_revenue"], r["side"]) for r in doubled] == [(Decimal("7.00"), "right")]

@@ -17,7 +17,7 @@ import datetime as _dt
 import getpass
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -173,6 +173,41 @@ def unfinished_runs(log: DataFrame) -> DataFrame:
     return detail.join(incomplete, ["process_name", "run_id"], "left_semi")
 
 
+def failure_recovery(log: DataFrame) -> DataFrame:
+    """For each failed run: the step that failed, the last step finished, and the run that recovered the process.
+
+    A process recovers with its first successful run that starts after the
+    failure.  Failures and successes are sorted together by time, latest first,
+    and every failure takes the success seen last, so no run is compared with
+    all others of its process.
+    """
+    rows = _log_rows(log)
+    summary = run_summary(log)
+    failed = F.min(F.when(F.col("status") == FAILED, F.struct("log_ts", "message")))
+    step = F.regexp_extract("message", r"^([^:]+): [0-9]+ records$", 1)
+    finished = F.min(F.when((F.col("status") == SUCCESS) & (step != ""),
+                            F.struct((-F.unix_micros("log_ts")).alias("late"), step.alias("step"))))
+    detail = (rows.groupBy("process_name", "run_id").agg(failed.alias("_failed"), finished.alias("_step"))
+              .where("_failed IS NOT NULL"))
+    failing = F.regexp_extract("_failed.message", r"(?s)^Error ([^:]*):", 1)
+    failures = detail.select("process_name", "run_id", F.col("_failed.log_ts").alias("at"), F.lit(1).alias("failure"),
+                             F.when(F.col("_failed.message").rlike(r"(?s)^Error [^:]*:"), failing).alias("failed_step"),
+                             F.col("_step.step").alias("last_step"), F.lit(None).cast("timestamp").alias("ended_at"))
+    none = F.lit(None).cast("string")
+    successes = summary.where(F.col("final_status") == SUCCESS).select(
+        "process_name", "run_id", F.col("started_at").alias("at"), F.lit(0).alias("failure"), none.alias("failed_step"),
+        none.alias("last_step"), "ended_at")
+    # At equal times a failure comes first here, so only later successes are behind it.
+    latest_first = (Window.partitionBy("process_name").orderBy(F.desc("at"), F.desc("failure"), F.desc("run_id"))
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    success = F.when(F.col("failure") == 0, F.struct("run_id", "ended_at"))
+    found = failures.unionByName(successes).withColumn("_next", F.last(success, ignorenulls=True).over(latest_first))
+    hours = (F.unix_micros("_next.ended_at") - F.unix_micros("at")) / F.lit(3_600_000_000.0)
+    return found.where("failure = 1").select(
+        "process_name", "run_id", F.col("at").alias("failed_at"), "failed_step", "last_step",
+        F.col("_next.run_id").alias("recovered_by"), hours.alias("hours_down"))
+
+
 def good_runs(summary: DataFrame) -> DataFrame:
     """Run ids whose run completed successfully."""
     return summary.where(F.col("final_status") == SUCCESS).select("run_id").distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.workspace import reliable_checkpoint
+from tillroll.sources.workspace import release_finished_steps, reliable_checkpoint
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -39,6 +39,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
                                     .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                                     .distinct())
         labels = reliable_checkpoint(_relabel(labels, pointers, "component"))
+        release_finished_steps(labels.sparkSession)
     smallest = labels.groupBy("component").agg(F.min("id").alias("smallest"))
     return labels.join(smallest, "component").select("id", F.col("smallest").alias("component"))
 

@@ -34,3 +34,23 @@ def with_previous(df: DataFrame, order_cols: list[str], value_col: str, out_col:
     return (local.join(F.broadcast(boundary), "_part", "left")
             .withColumn(out_col, F.coalesce(F.col("_prev"), F.col("_carry")))
             .drop("_part", "_prev", "_carry"))
+
+
+def with_sum_before(df: DataFrame, order_col: str, value_col: str, out_col: str, *, descending: bool = False,
+                    partitions: int = 64) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over all rows before each row in ``order_col`` order.
+
+    ``order_col`` must not repeat.  Rows are spread as in ``with_previous``;
+    one sum per partition is gathered and carried into the partitions after it.
+    """
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    ranged = df.repartitionByRange(int(partitions), order).withColumn("_part", F.spark_partition_id())
+    before = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_before", F.sum(value_col).over(before))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy("_part").agg(F.sum(value_col).alias("_sum"))
+               .select("_part", F.sum("_sum").over(earlier).alias("_carry")))
+    zero = F.lit(0).cast(df.schema[value_col].dataType)
+    return (local.join(F.broadcast(carried), "_part", "left")
+            .withColumn(out_col, F.coalesce("_before", zero) + F.coalesce("_carry", zero))
+            .drop("_part", "_before", "_carry"))

@@ -4,7 +4,7 @@
 row count after each step and a final status to the control log, and
 stores a stamped snapshot of the top categories in the history table,
 replacing only its own run's partition.  On any error it logs FAILED with
-the error text and re-raises the original error.
+the failing step and the error text and re-raises the original error.
 
 Step counts come from the run itself.  The per-(region, category) totals
 are small (regions x categories rows) and are checkpointed once; every
@@ -22,13 +22,16 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import resolve_as_of
+from tillroll.functions.dates import parse_date_param, resolve_as_of
 from tillroll.operators import audit, star
+from tillroll.operators.backfill import top_categories_by_month
 from tillroll.operators.ranking import rank_within_group
 from tillroll.sources.tables import read_input, read_inputs
 from tillroll.sources.workspace import Workspace, reliable_checkpoint
 
 PROCESS_NAME = "TOP3_CATEGORY_REVENUE_PER_REGION"
+# How the log names a step that failed.
+STEP_LABELS = ("filtering sales data", "calculating category revenue", "ranking categories", "writing results")
 
 
 @dataclasses.dataclass
@@ -38,6 +41,21 @@ class RunResult:
     snapshot: DataFrame
 
 
+def failing_step(planned: list[tuple[str, DataFrame]], label: str) -> str:
+    """The step an error comes from.
+
+    Steps are planned one after another and run together, so an error of an
+    early step can show late.  Only then are they run one by one; ``label`` is
+    the step at hand, named if none of them fails by itself.
+    """
+    for name, result in planned:
+        try:
+            result.write.format("noop").mode("overwrite").save()
+        except Exception:
+            return name
+    return label
+
+
 class AuditedTopCategories:
     """Top categories per region as an audited, versioned run."""
 
@@ -60,46 +78,61 @@ class AuditedTopCategories:
         started = time.monotonic()
         self.log.log(ctx, audit.STARTED, "Process initiated", ts=ctx.load_ts)
         steps: list[tuple[int, str, int]] = []
+        entries: list[tuple[str, str]] = []  # log rows of finished steps, appended together
+        label, planned = STEP_LABELS[0], []
         try:
-            audit.ensure_history(self.spark, self.history_table)
-            as_of_date = resolve_as_of(as_of)
-            lines = star.trailing_lines(order_lines, as_of_date, months)
-            totals = star.with_average(star.category_totals(lines, products, regions))
-            ranked = reliable_checkpoint(rank_within_group(totals, "region_id", "total_revenue", "category_rank"))
-            counts = ranked.agg(
-                F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("filtered"),
-                F.count(F.lit(1)).alias("aggregated"),
-                F.count_if(F.col("category_rank") <= F.lit(int(k))).alias("top_k"),
-            ).first()
-            # The four counts come from one pass over the checkpointed totals,
-            # so their log rows are appended together.
-            entries = []
-            for seq, (step, label, n) in enumerate([
-                ("filter", "Filtered sales", counts["filtered"]),
-                ("aggregate", "Aggregated categories", counts["aggregated"]),
-                ("rank", "Ranked categories", counts["aggregated"]),
-                ("top_k", f"Prepared top {int(k)} categories", counts["top_k"]),
-            ], start=1):
-                steps.append((seq, step, int(n)))
-                entries.append((audit.SUCCESS, audit.step_message(label, int(n))))
-            self.log.log_many(ctx, entries)
-            top = ranked.where(F.col("category_rank") <= F.lit(int(k))).select(*star.RESULT_COLUMNS)
-            stamped = audit.stamp_run_metadata(top, ctx)
-            audit.write_snapshot(self.spark, stamped, self.history_table, ctx.run_id)
+            lines = self.filter_sales(order_lines, resolve_as_of(as_of), months)
+            planned.append((label, lines))
+            label = STEP_LABELS[1]
+            totals = self.category_revenue(lines, products, regions)
+            planned.append((label, totals))
+            label = STEP_LABELS[2]
+            ranked = self.rank_categories(totals)
+            planned.append((label, ranked))
+            ranked = reliable_checkpoint(ranked)
+            counts = ranked.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("filtered"),
+                                F.count(F.lit(1)).alias("aggregated")).first()
+            for name, text, n in (("filter", "Filtered sales", counts["filtered"]),
+                                  ("aggregate", "Aggregated categories", counts["aggregated"]),
+                                  ("rank", "Ranked categories", counts["aggregated"])):
+                steps.append((len(steps) + 1, name, int(n)))
+                entries.append((audit.SUCCESS, audit.step_message(text, int(n))))
+            label, planned = f"preparing top {int(k)} categories", []
+            top = reliable_checkpoint(self.top_categories(ranked, k))
+            steps.append((4, "top_k", top.count()))
+            entries.append((audit.SUCCESS, audit.step_message(f"Prepared top {int(k)} categories", steps[-1][2])))
+            label = STEP_LABELS[3]
+            self.write(audit.stamp_run_metadata(top, ctx), ctx.run_id)
             snapshot = self.snapshot(ctx.run_id)
             written = snapshot.count()
             steps.append((5, "write", int(written)))
-            self.log.log_many(ctx, [
+            self.log.log_many(ctx, entries + [
                 (audit.SUCCESS, audit.step_message("Data successfully inserted", int(written))),
                 (audit.SUCCESS, audit.completion_message(time.monotonic() - started, int(written)))])
         except Exception as err:
             try:
-                self.log.log(ctx, audit.FAILED, f"Error in run: {err}")
+                self.log.log_many(ctx, entries + [(audit.FAILED, f"Error {failing_step(planned, label)}: {err}")])
             except Exception:  # logging must never hide the original error
                 pass
             raise
         return RunResult(ctx, steps, snapshot)
 
+    def filter_sales(self, order_lines: DataFrame, as_of: _dt.date, months: int) -> DataFrame:
+        return star.trailing_lines(order_lines, as_of, months)
+
+    def category_revenue(self, lines: DataFrame, products: DataFrame, regions: DataFrame) -> DataFrame:
+        return star.with_average(star.category_totals(lines, products, regions))
+
+    def rank_categories(self, totals: DataFrame) -> DataFrame:
+        return rank_within_group(totals, "region_id", "total_revenue", "category_rank")
+
+    def top_categories(self, ranked: DataFrame, k: int) -> DataFrame:
+        return ranked.where(F.col("category_rank") <= F.lit(int(k))).select(*star.RESULT_COLUMNS)
+
+    def write(self, stamped: DataFrame, run_id: str) -> None:
+        audit.ensure_history(self.spark, self.history_table)
+        audit.write_snapshot(self.spark, stamped, self.history_table, run_id)
+
     def snapshot(self, run_id: str) -> DataFrame:
         return (self.spark.table(self.history_table).where(F.col("run_id") == F.lit(run_id))
                 .select(*audit.HISTORY_COLUMNS))
@@ -180,6 +213,30 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.run_summary(read_input(spark, data_dir, "control_log"))
 
 
+def failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed run's failing step, last finished step, and the later run that recovered the process."""
+    return audit.failure_recovery(read_input(spark, data_dir, "control_log"))
+
+
+def backfill_top_categories(spark: SparkSession, data_dir: str, first_as_of="2023-01-01", last_as_of="2025-01-01",
+                            months: int = 12, k: int = 3, history_table: str | None = None) -> DataFrame:
+    """Top categories for every past month start as they would have been reported on that day.
+
+    Each month is stored in ``history_table`` as a snapshot of its own, under a
+    run id made of its date, so a rerun replaces it.
+    """
+    lines, products, regions = read_inputs(spark, data_dir, "order_lines", "products", "regions")
+    first, last = parse_date_param(first_as_of, "first_as_of"), parse_date_param(last_as_of, "last_as_of")
+    result = reliable_checkpoint(top_categories_by_month(lines, products, regions, first, last, months, k))
+    table = history_table or Workspace(spark, "backfill").table("top3_category_revenue_region_versions")
+    audit.ensure_history(spark, table)
+    for row in result.select("as_of").distinct().collect():  # one row per month
+        ctx = audit.RunContext.new(PROCESS_NAME, run_id=f"backfill-{row['as_of']}", spark=spark)
+        month = result.where(F.col("as_of") == F.lit(row["as_of"]))
+        audit.write_snapshot(spark, audit.stamp_run_metadata(month, ctx), table, ctx.run_id)
+    return result
+
+
 def unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that started but never logged an end."""
     return audit.unfinished_runs(read_input(spark, data_dir, "control_log"))

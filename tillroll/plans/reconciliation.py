@@ -122,11 +122,11 @@ def recon_verdicts(spark: SparkSession, data_dir: str,
 
 
 def differing_rows(history: DataFrame, pair: tuple[str, str, str], most: int = 10) -> list[dict]:
-    """The first ``most`` differing rows of a pair by key, with both sides' values."""
+    """The first ``most`` differing rows of a pair by key, each with its side and how often it is in surplus."""
     _, left, right = pair
-    diff = rc.keyed_differences(version(history, left), version(history, right), KEY,
-                                compare=["total_revenue", "avg_order_value"], exact=["category_rank"])
-    return [row.asDict() for row in diff.orderBy(*KEY).limit(most).collect()]
+    diff = rc.differences(version(history, left), version(history, right))
+    first = diff.orderBy(*KEY, *[c for c in diff.columns if c not in KEY]).limit(most)
+    return [row.asDict() for row in first.collect()]
 
 
 def save_report(report: DataFrame, path: str, details: list[tuple[str, int | None, str]] = ()) -> None:

@@ -37,6 +37,16 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def release_finished_steps(spark: SparkSession) -> None:
+    """Let go of what earlier steps of a long job left behind.
+
+    Spark deletes the shuffle files, broadcasts and plans of finished steps
+    only once the driver's memory is collected, which a driver with a large
+    heap rarely does by itself.
+    """
+    spark._jvm.System.gc()
+
+
 class Workspace:
     """A private catalog database and storage folder for one job run.
 
