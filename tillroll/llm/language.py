@@ -59,6 +59,12 @@ def _hashes(characters: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def _contexts(hashes: list[np.ndarray]) -> list[np.ndarray]:
+    """Hashes of the 0 to ORDER - 1 characters in front of each position."""
+    start = _hashes(np.full(1, 32, np.uint64))
+    return [np.zeros_like(hashes[0]), *(np.concatenate([first, h[:-1]]) for first, h in zip(start, hashes[:-1]))]
+
+
 def _rows_hash(grams: np.ndarray) -> np.ndarray:
     """Hash of each row of characters, as ``_hashes`` gives it for that run."""
     h = np.zeros(len(grams), np.uint64)
@@ -107,7 +113,8 @@ class LanguageModels:
             np.add.at(total[:, i], place, direct[:, i])
             np.add.at(kinds[:, i], place, direct[:, i] > 0)
         weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        shorter = np.exp(self._lookup([_rows_hash(rows[:, k:]) for k in range(rows.shape[1] - 1, 0, -1)],
+        starts = range(rows.shape[1] - 1, 0, -1)
+        shorter = np.exp(self._lookup([_rows_hash(rows[:, k:]) for k in starts], [_rows_hash(rows[:, k:-1]) for k in starts],
                                       rows.shape[1] - 1, len(rows)))
         share = np.maximum(direct - DISCOUNT, 0) / np.maximum(total, 1)[place] + weight[place] * shorter
         self.grams.append(table)
@@ -115,8 +122,13 @@ class LanguageModels:
         self.contexts.append(context_table)
         self.backoff.append(np.log(weight).astype(np.float32))
 
-    def _lookup(self, hashes: list[np.ndarray], length: int, size: int) -> np.ndarray:
-        """Log probability of each n-gram in every language; ``hashes`` has its endings by length."""
+    def _lookup(self, hashes: list[np.ndarray], contexts: list[np.ndarray], length: int, size: int) -> np.ndarray:
+        """Log probability of each n-gram in every language.
+
+        ``hashes`` has its endings by length and ``contexts`` what is left of
+        them without the last character.  An unseen n-gram has the weight that
+        its context leaves to the shorter model.
+        """
         if not length:
             return np.full((size, len(self.languages)), np.log(UNKNOWN), np.float32)
         table, wanted = self.grams[length - 1], hashes[length - 1]
@@ -124,13 +136,18 @@ class LanguageModels:
         out = self.logs[length - 1][at]
         missing = np.flatnonzero(table[at] != wanted)
         if len(missing):
-            out[missing] = self._lookup([h[missing] for h in hashes[:length - 1]], length - 1, len(missing))
+            known, context = self.contexts[length - 1], contexts[length - 1][missing]
+            at = np.minimum(np.searchsorted(known, context), len(known) - 1)
+            weight = np.where((known[at] == context)[:, None], self.backoff[length - 1][at], np.float32(0))
+            out[missing] = weight + self._lookup([h[missing] for h in hashes[:length - 1]],
+                                                 [c[missing] for c in contexts[:length - 1]], length - 1, len(missing))
         return out
 
     def cross_entropy(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character of each text in every language, and the number of characters."""
         characters, counts = _characters(texts)
-        logs = self._lookup(_hashes(characters), ORDER, len(characters))
+        hashes = _hashes(characters)
+        logs = self._lookup(hashes, _contexts(hashes), ORDER, len(characters))
         sums = np.add.reduceat(logs, np.cumsum(counts) - counts, axis=0, dtype=np.float64)
         return -sums / counts[:, None], counts
 
