@@ -28,6 +28,7 @@ SAMPLE_ROWS = 20_000
 GROUP_QUERIES = 2048
 SLICE_ROWS = 1 << 17
 CHUNK = 1024
+LOWEST = -(2.0 ** 63)
 
 
 def quantized(vector: str | Column, scale: int = 64) -> Column:
@@ -57,9 +58,10 @@ class _Search:
         self.turned = queries @ rotation
         self.rest = np.linalg.norm(self.turned[:, self.lead:], axis=1)
         self.length = np.linalg.norm(queries, axis=1)
-        self.floor = floor  # a score that at least k candidates reach
+        # A score that at least k candidates reach.
+        self.floor = np.where(floor > LOWEST, floor, LOWEST).astype(np.int64)
         self.last = np.full(len(ids), np.iinfo(np.int64).max)  # id of the k-th best
-        self.row, self.score, self.found = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+        self.row, self.score, self.found = (np.zeros(0, np.int64) for _ in range(3))
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         for lo in range(0, len(ids), CHUNK):
@@ -79,7 +81,10 @@ class _Search:
         if not len(rows):
             return
         rows = open_rows[rows]
-        score = self.queries[rows] @ vectors[columns].T  # whole numbers below 2**53: exact
+        if self.length[rows].max() * length[columns].max() < 1 << 53:  # whole numbers below that are exact
+            score = (self.queries[rows] @ vectors[columns].T).astype(np.int64)
+        else:
+            score = self.queries[rows].astype(np.int64) @ vectors[columns].T.astype(np.int64)
         other = ids[columns]
         better = (score > self.floor[rows, None]) | ((score == self.floor[rows, None]) & (other < self.last[rows, None]))
         r, c = np.nonzero(better & (other != self.ids[rows, None]))
@@ -135,15 +140,14 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, key: s
 
     ``vector`` holds whole numbers; shorter vectors are read as if zeros
     followed.  Ties go to the smaller key; with fewer other rows, all are
-    returned.  Rows with a null key or vector take no part, nor do vectors
-    whose squared length reaches 2**53, beyond which scores would be rounded.
-    A row never meets rows of its own key.
+    returned.  Rows with a null key or vector take no part.  Scores are exact
+    as long as they fit in 64 bits.  A row never meets rows of its own key.
     """
     square = F.aggregate(F.col(vector), F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     usable = reliable_checkpoint(
         vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"), square.alias("square"),
                        F.coalesce(is_query, F.lit(False)).alias("is_query"))
-        .where(F.col("id").isNotNull() & (F.col("square") < float(1 << 53))))
+        .where("id IS NOT NULL AND vector IS NOT NULL"))
     rows, asked, width = usable.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))).first()
     width = max(width or 1, 1)
 
@@ -161,7 +165,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, key: s
         for lo in range(0, len(ids), CHUNK):
             score = _matrix(vector[lo:lo + CHUNK], width) @ head.T
             score[ids[lo:lo + CHUNK].to_numpy()[:, None] == head_ids] = -np.inf
-            out.append(np.partition(score, -k, axis=1)[:, -k] if len(head_ids) >= k else np.full(len(score), -np.inf))
+            best = np.partition(score, -k, axis=1)[:, -k] if len(head_ids) >= k else np.full(len(score), -np.inf)
+            # Beyond 2**53 the product is rounded, and the floor must not be above the true score.
+            length = np.linalg.norm(_matrix(vector[lo:lo + CHUNK], width), axis=1) * np.linalg.norm(head, axis=1).max(initial=0)
+            out.append(best - np.where(length < 1 << 53, 0, length * 1e-12))
         return pa.array(np.concatenate(out) if out else np.zeros(0))
 
     parts, slots = -(-asked // GROUP_QUERIES) or 1, -(-rows // SLICE_ROWS) or 1
