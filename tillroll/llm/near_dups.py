@@ -256,17 +256,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
         done = nodes.where(~large) if deeper else nodes
         # Most pairs meet in several trees: nodes with the same sets are compared once.
         once = done.groupBy("sets", "which").agg(F.min("node").alias("node"))
-        small.append(reliable_checkpoint(members.join(once.select("node", "sets"), "node")))
+        small.append(reliable_checkpoint(members.join(once.select("node", "sets").hint("merge"), "node")))
         if not deeper:
             break
-        members = reliable_checkpoint(members.join(nodes.where(large).select("node"), "node").join(sets, "set_id")
+        members = reliable_checkpoint(members.join(nodes.where(large).select("node"), "node").join(sets.hint("merge"), "set_id")
                                       .select("node", "set_id", "shingles")
                                       .mapInArrow(_deeper(percent), "node long, set_id long"))
         depth += 1
 
     for more in small[1:]:
         small[0] = small[0].union(more)
-    ids = [first.select(F.col("set_id").alias(c), F.col("first_id").alias(f"id_{c}")) for c in "ab"]
+    # Merge joins: compressed, the sets and their cells look small enough to be broadcast, but they grow with the input.
+    sets = sets.hint("merge")
+    ids = [first.select(F.col("set_id").alias(c), F.col("first_id").alias(f"id_{c}")).hint("merge") for c in "ab"]
 
     def linked(cells: DataFrame) -> DataFrame:
         # A set is looked up once for all its cells, whose number the trees bound.
