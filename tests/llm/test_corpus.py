@@ -73,6 +73,7 @@ def test_top_products_equal_brute_force(spark):
     draw = random.Random(12)
     rows = [(i, [draw.gauss(0, 1 + i % 5) for _ in range(6)]) for i in range(300)]
     rows += [(i, [1.0, 1.0, 1.0, 1.0, 1.0, 1.0]) for i in range(300, 360)]  # ties
+    rows += [(i, [2e6 * (i - 380), 2e6, 3.0, 1e7, -5.0, 1.0]) for i in range(376, 386)]  # scores beyond 2**53
     odd = [(400, None), (401, [1.0, None]), (402, [math.nan]), (403, [math.inf]), (404, []), (405, [2.0])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     vectors = table.select("vec_id", quantized("embedding").alias("vector"))
@@ -99,7 +100,12 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
         assert kept.columns == docs.columns and kept.count() == len(rows)
     kept = stages["near duplicates"](spark, docs, str(tmp_path))
     components = near_duplicates(docs).where("doc_id IS NOT NULL").select("component_id").distinct().count()
-    assert kept.columns == docs.columns and kept.count() == components + 2
+    assert kept.columns == docs.columns and kept.count() == components + 1  # the two rows without id are equal
+    same_id = docs.where("doc_id IS NULL").limit(1).selectExpr("7L AS doc_id", "'quite another text' AS text", *docs.columns[2:])
+    both = stages["near duplicates"](spark, docs.where("text LIKE 'no id'").withColumn("doc_id", F.lit(7).cast("long")).union(same_id), "")
+    assert sorted(r.text for r in both.collect()) == ["no id", "quite another text"]
     assert stages["mixture"](spark, docs, str(tmp_path)).columns == docs.columns
+    tokens = stages["tokens"](spark, docs, str(tmp_path))
+    assert tokens.columns == ["doc_id", "lang", "source", "n_chars", "spans", "ids", "n_tokens"] and tokens.count() == len(rows)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0

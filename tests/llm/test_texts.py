@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -80,6 +82,24 @@ def test_language_of_held_out_texts(spark):
     assert asked.select(language.language_of(none)("text").alias("l")).first().l.lang == "und"
 
 
+def test_language_probabilities_add_up_to_one():
+    draw = random.Random(14)
+
+    def counts(letters):
+        text = "   " + "".join(draw.choice(letters) for _ in range(300))
+        grams = Counter(text[i:i + 4] for i in range(len(text) - 3))
+        return np.array([[ord(c) for c in g] for g in grams], np.uint64), np.array(list(grams.values()))
+
+    models = language.LanguageModels({"a": counts("abc de"), "b": counts("xyzab")})
+    letters = "abcde xyz?"  # the last one stands for all that were never seen
+    for context in ("abc", "   ", "???", "?ab", "zzz"):
+        rows = np.array([[ord(c) for c in context + x] for x in letters], np.uint64)
+        share = np.exp(models._lookup([language._rows_hash(rows[:, k:]) for k in (3, 2, 1, 0)],
+                                      [language._rows_hash(rows[:, k:-1]) for k in (3, 2, 1, 0)], 4, len(rows)).astype(float))
+        unseen = 1 / language.UNKNOWN - len(letters) + 1
+        assert share[:-1].sum(axis=0) + unseen * share[-1] == pytest.approx([1, 1], abs=1e-5)
+
+
 def test_toxicity_separates_held_out_texts(spark):
     draw = random.Random(5)
     # Made-up texts; the toxic ones hold insults.

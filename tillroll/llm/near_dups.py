@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import words as W
 from tillroll.operators.graph import connected_components
-from tillroll.sources.workspace import release_finished_steps, reliable_checkpoint
+from tillroll.sources.workspace import release_finished_steps
+from tillroll.sources.workspace import reliable_checkpoint
 
 #: Shingle words and least similarity in percent.
 SHINGLE = 5
@@ -44,6 +45,12 @@ MARK_WORDS = 1 << 19
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` in the checkpoint folder, made after the driver let go of earlier steps."""
+    release_finished_steps(df.sparkSession)
+    return reliable_checkpoint(df)
+
+
 def _minwise(sets: list[np.ndarray]) -> np.ndarray:
     """The smallest hash of each set under each of TOKENS permutations."""
     return np.array([(s * _FACTORS[:, None]).min(axis=1) if len(s) < 10_000 else [(s * f).min() for f in _FACTORS]
@@ -233,33 +240,32 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     """
     source = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    documents = reliable_checkpoint(source.mapInArrow(
+    documents = _stored(source.mapInArrow(
         _start_trees(size, percent), f"id {kind}, n_shingles long, set_id long, nodes array<long>"))
     filled = documents.where("n_shingles > 0 AND id IS NOT NULL")
-    first = reliable_checkpoint(filled.groupBy("set_id").agg(F.min("id").alias("first_id")))
+    first = _stored(filled.groupBy("set_id").agg(F.min("id").alias("first_id")))
     placed = filled.select("set_id", F.explode("nodes").alias("node"))
-    several = reliable_checkpoint(placed.groupBy("node").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    several = _stored(placed.groupBy("node").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
                                   .where("low <> high").select("node"))
-    members = reliable_checkpoint(placed.join(several, "node").distinct())
+    members = _stored(placed.join(several, "node").distinct())
 
     wanted = members.select("set_id").distinct().join(first, "set_id").select(F.col("first_id").alias("id"))
-    sets = reliable_checkpoint(_only_wanted(source, reliable_checkpoint(wanted)).select("text").mapInArrow(
+    sets = _stored(_only_wanted(source, _stored(wanted)).select("text").mapInArrow(
         _full_sets(size), "set_id long, shingles binary").dropDuplicates(["set_id"]))
 
     small, depth = [], FIRST_DEPTH
     while True:
-        release_finished_steps(docs.sparkSession)
-        nodes = reliable_checkpoint(members.groupBy("node").agg(
+        nodes = _stored(members.groupBy("node").agg(
             F.count("*").alias("sets"), F.expr("bit_xor(xxhash64(set_id))").alias("which")).where("sets > 1"))
         large = F.col("sets") > BLOCK
         deeper = depth < LAST_DEPTH and not nodes.where(large).isEmpty()
         done = nodes.where(~large) if deeper else nodes
         # Most pairs meet in several trees: nodes with the same sets are compared once.
         once = done.groupBy("sets", "which").agg(F.min("node").alias("node"))
-        small.append(reliable_checkpoint(members.join(once.select("node", "sets").hint("merge"), "node")))
+        small.append(_stored(members.join(once.select("node", "sets").hint("merge"), "node")))
         if not deeper:
             break
-        members = reliable_checkpoint(members.join(nodes.where(large).select("node"), "node").join(sets.hint("merge"), "set_id")
+        members = _stored(members.join(nodes.where(large).select("node"), "node").join(sets.hint("merge"), "set_id")
                                       .select("node", "set_id", "shingles")
                                       .mapInArrow(_deeper(percent), "node long, set_id long"))
         depth += 1
@@ -276,19 +282,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
         links = (by_set.join(sets, "set_id").select("set_id", "shingles", F.inline("cells"))
                  .repartition("node", "i", "j").sortWithinPartitions("node", "i", "j")
                  .mapInArrow(_compare_cells(percent), "a long, b long").distinct())
-        return reliable_checkpoint(links.join(ids[0], "a").join(ids[1], "b").select("id_a", "id_b"))
+        return _stored(links.join(ids[0], "a").join(ids[1], "b").select("id_a", "id_b"))
 
     own = F.expr(f"pmod(xxhash64(node, set_id), ceil(sets / {BLOCK}))").cast("int")
     links = linked(small[0].select("set_id", "node", own.alias("i"), own.alias("j")))
     components = connected_components(links, "id_a", "id_b")
     large = small[0].where(F.col("sets") > BLOCK)
     if not large.isEmpty():
-        components = reliable_checkpoint(components)
+        components = _stored(components)
         grouped = (large.join(first, "set_id").join(components, F.col("first_id") == components["id"], "left")
                    .select("node", "set_id", F.coalesce("component", "first_id").alias("component")))
-        components = connected_components(links.union(linked(_cells_across(reliable_checkpoint(grouped)))), "id_a", "id_b")
+        components = connected_components(links.union(linked(_cells_across(_stored(grouped)))), "id_a", "id_b")
 
-    classes = reliable_checkpoint(first.join(components, first["first_id"] == components["id"], "left")
+    classes = _stored(first.join(components, first["first_id"] == components["id"], "left")
                                   .select("set_id", F.coalesce("component", "first_id").alias("component")))
     component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component")), F.col("id"))
     return (documents.select("id", "n_shingles", "set_id").join(classes, "set_id", "left")
