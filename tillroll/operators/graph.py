@@ -12,9 +12,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """(id, component) for every id that occurs in ``links``; the component is its smallest member.
 
     Each round orders the ids anew by a hash, points every id at its first
-    neighbour in that order, follows those pointers four steps and contracts
-    the graph to where they lead.  A random order leaves no long descending
-    runs, so a fixed share of the ids goes in every round and the rounds grow
+    neighbour in that order, follows those pointers some steps and contracts
+    the graph to where they lead.  All ids around a hub point at it and go at
+    once, and a random order leaves no long runs of pointers, so the rounds grow
     with the logarithm of the graph, long chains included.  No component is
     ever gathered in one place.  Links with a null end are ignored, and an id
     linked only with itself is a component of its own.
@@ -31,9 +31,14 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         def order(c: str) -> Column:
             return F.struct(F.xxhash64(F.lit(turn), c).alias("hash"), F.col(c).alias("id"))
 
-        step = (links.union(links.select("b", "a")).groupBy("a").agg(F.min(order("b")).alias("near"))
-                .select(F.col("a").alias("v"), F.least(order("a"), "near")["id"].alias("to")))
-        pointers = reliable_checkpoint(_follow(_follow(step)))
+        nearest = (links.union(links.select("b", "a")).groupBy("a").agg(F.min(order("b"))["id"].alias("to"))
+                   .select(F.col("a").alias("v"), "to"))
+        beyond = nearest.select(F.col("v").alias("to"), F.col("to").alias("next"))
+        # Pointers can only circle between two ids that are each other's first neighbour: the earlier one stays.
+        stays = (F.col("next") == F.col("v")) & (order("v") < order("to"))
+        step = nearest.join(beyond, "to").select("v", F.when(stays, F.col("v")).when(F.col("next") == F.col("v"), F.col("to"))
+                                                 .otherwise(F.col("next")).alias("to"))
+        pointers = reliable_checkpoint(_follow(step))
         links = reliable_checkpoint(_relabel(_relabel(links, pointers, "a"), pointers, "b")
                                     .where("a <> b")
                                     .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
