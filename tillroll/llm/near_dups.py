@@ -5,8 +5,8 @@ trees a document walks down from the root: a node picks one or two of the
 document's minwise tokens, and the token's value names the child.  A node
 branches 1 / similarity times on average, so two sets at the threshold are
 expected to stay together once per tree however deep it goes, while unlike
-sets part within a few steps.  Nodes that still hold many sets branch further;
-small ones are compared exhaustively on the full sets.
+sets part within a few steps.  The sets of nodes that still hold many branch
+further; then each node is compared exhaustively on the full sets.
 
 Documents with equal sets travel as one.  Links found in a node are reduced to
 a spanning forest, which keeps all connections and never lists all pairs.
@@ -52,9 +52,9 @@ def _stored(df: DataFrame) -> DataFrame:
 
 
 def _minwise(sets: list[np.ndarray]) -> np.ndarray:
-    """The smallest hash of each set under each of TOKENS permutations."""
+    """The set's smallest hash under each of TOKENS permutations, by its lower 32 bits."""
     return np.array([(s * _FACTORS[:, None]).min(axis=1) if len(s) < 10_000 else [(s * f).min() for f in _FACTORS]
-                     for s in sets], np.uint64).reshape(-1, TOKENS)
+                     for s in sets], np.uint64).reshape(-1, TOKENS).astype(np.uint32)
 
 
 def _branch(node: np.ndarray, row: np.ndarray, minwise: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,18 +109,36 @@ def _full_sets(size: int):
             for lo, hi in W.slices(batch.column("text")):
                 sets = _sets(batch.column("text")[lo:hi], size)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_digest(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    ["set_id", "shingles"])
+                    [batch.column("id")[lo:hi], pa.array([_digest(s) for s in sets], pa.int64()),
+                     pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "set_id", "shingles"])
+    return run
+
+
+def _minwise_sets(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in W.slices(batch.column("text")):
+                sets = _sets(batch.column("text")[lo:hi], size)
+                filled = np.array([i for i, s in enumerate(sets) if len(s)], np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id")[lo:hi].take(pa.array(filled)), pa.array([_digest(sets[i]) for i in filled], pa.int64()),
+                     pa.array([m.tobytes() for m in _minwise([sets[i] for i in filled])], pa.binary())],
+                    ["id", "set_id", "minwise"])
     return run
 
 
 def _deeper(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            minwise = _minwise([np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column("shingles")])
-            node, row = _branch(batch.column("node").to_numpy().view(np.uint64), np.arange(len(minwise)), minwise, percent)
+            minwise = np.array([np.frombuffer(m.as_buffer(), np.uint32) for m in batch.column("minwise")],
+                               np.uint32).reshape(-1, TOKENS)
+            node, row = batch.column("node").to_numpy().view(np.uint64), np.arange(len(minwise))
+            for _ in range(LAST_DEPTH - FIRST_DEPTH):
+                node, row = _branch(node, row, minwise, percent)
+            rows = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(node.view(np.int64)), batch.column("set_id").take(pa.array(row))], ["node", "set_id"])
+                [batch.column("id").take(rows), batch.column("set_id").take(rows), pa.array(node.view(np.int64))],
+                ["id", "set_id", "node"])
     return run
 
 
@@ -196,7 +214,7 @@ def _compare_cells(percent: int):
 
 
 def _cells_across(grouped: DataFrame) -> DataFrame:
-    """Cells (set_id, node, i, j) in which all sets of a node meet that are not of the same component yet.
+    """Cells (id, set_id, node, i, j) in which all sets of a node meet that are not of the same component yet.
 
     Members of the node's largest component meet only the sets outside it, so
     a node costs its size, not its square, once its copies are connected.
@@ -210,20 +228,26 @@ def _cells_across(grouped: DataFrame) -> DataFrame:
     draw = F.xxhash64("set_id")
     own = F.when(inside, F.pmod(draw, "inner")).otherwise(F.col("inner") + F.pmod(draw, "outer")).cast("int")
     others = F.sequence(F.when(inside, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
-    return (grouped.join(nodes, "node").select("set_id", "node", own.alias("own"), F.explode(others).alias("other"))
-            .select("set_id", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    return (grouped.join(nodes, "node").select("id", "set_id", "node", own.alias("own"), F.explode(others).alias("other"))
+            .select("id", "set_id", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
 
-def _only_wanted(source: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of ``source`` whose id is in ``wanted``.
+def _marked(source: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of ``source`` whose id is in ``wanted``, and a few others.
 
-    One bit per hashed id, in a table of fixed size, keeps most other rows
-    from the shuffle that decides exactly.
+    One bit per hashed id, in a table of fixed size, drops most other rows
+    while they are read; a join that follows decides exactly.
     """
     word, bit = F.expr(f"pmod(xxhash64(id), {MARK_WORDS})"), F.expr("shiftleft(1L, cast(pmod(xxhash64(id, 1), 64) AS int))")
     marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     return (source.join(F.broadcast(marks), word == F.col("word")).where(F.col("bits").bitwiseAND(bit) != 0)
-            .select("id", "text").join(wanted, "id"))
+            .select("id", "text"))
+
+
+def _shared_nodes(members: DataFrame) -> DataFrame:
+    """(node, sets, which) of nodes with several sets; equal ``which`` tells equal members."""
+    return members.groupBy("node").agg(F.count("*").alias("sets"),
+                                       F.expr("bit_xor(xxhash64(set_id))").alias("which")).where("sets > 1")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *, size: int = SHINGLE,
@@ -243,58 +267,48 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     documents = _stored(source.mapInArrow(
         _start_trees(size, percent), f"id {kind}, n_shingles long, set_id long, nodes array<long>"))
     filled = documents.where("n_shingles > 0 AND id IS NOT NULL")
-    first = _stored(filled.groupBy("set_id").agg(F.min("id").alias("first_id")))
-    placed = filled.select("set_id", F.explode("nodes").alias("node"))
-    several = _stored(placed.groupBy("node").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-                                  .where("low <> high").select("node"))
-    members = _stored(placed.join(several, "node").distinct())
-
-    wanted = members.select("set_id").distinct().join(first, "set_id").select(F.col("first_id").alias("id"))
-    sets = _stored(_only_wanted(source, _stored(wanted)).select("text").mapInArrow(
-        _full_sets(size), "set_id long, shingles binary").dropDuplicates(["set_id"]))
-
-    small, depth = [], FIRST_DEPTH
-    while True:
-        nodes = _stored(members.groupBy("node").agg(
-            F.count("*").alias("sets"), F.expr("bit_xor(xxhash64(set_id))").alias("which")).where("sets > 1"))
-        large = F.col("sets") > BLOCK
-        deeper = depth < LAST_DEPTH and not nodes.where(large).isEmpty()
-        done = nodes.where(~large) if deeper else nodes
-        # Most pairs meet in several trees: nodes with the same sets are compared once.
-        once = done.groupBy("sets", "which").agg(F.min("node").alias("node"))
-        small.append(_stored(members.join(once.select("node", "sets").hint("merge"), "node")))
-        if not deeper:
-            break
-        members = _stored(members.join(nodes.where(large).select("node"), "node").join(sets.hint("merge"), "set_id")
-                                      .select("node", "set_id", "shingles")
-                                      .mapInArrow(_deeper(percent), "node long, set_id long"))
-        depth += 1
-
-    for more in small[1:]:
-        small[0] = small[0].union(more)
-    # Merge joins: compressed, the sets and their cells look small enough to be broadcast, but they grow with the input.
-    sets = sets.hint("merge")
-    ids = [first.select(F.col("set_id").alias(c), F.col("first_id").alias(f"id_{c}")).hint("merge") for c in "ab"]
+    placed = filled.select("id", "set_id", F.explode("nodes").alias("node"))
+    several = (placed.groupBy("node").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+               .where("low <> high").select("node"))
+    # Equal sets lie in the same nodes; the document with the smallest id stands for them.
+    members = _stored(placed.join(several.hint("merge"), "node").groupBy("set_id", "node").agg(F.min("id").alias("id")))
+
+    nodes = _stored(_shared_nodes(members))
+    large = nodes.where(F.col("sets") > BLOCK)
+    if not large.isEmpty():
+        wide = members.join(large.select("node"), "node")
+        minwise = _marked(source, wide).mapInArrow(_minwise_sets(size), f"id {kind}, set_id long, minwise binary")
+        deeper = _stored(wide.join(minwise.hint("merge"), ["id", "set_id"]).select("id", "set_id", "node", "minwise")
+                         .mapInArrow(_deeper(percent), f"id {kind}, set_id long, node long").distinct())
+        nodes = nodes.where(F.col("sets") <= BLOCK).union(_shared_nodes(deeper))
+        members = members.select("id", "set_id", "node").union(deeper)
+    # Most pairs meet in several trees: nodes with the same sets are compared once.
+    once = nodes.groupBy("sets", "which").agg(F.min("node").alias("node"))
+    members = _stored(members.join(once.select("node", "sets").hint("merge"), "node"))
 
     def linked(cells: DataFrame) -> DataFrame:
-        links = (cells.join(sets, "set_id").repartition("node", "i", "j").sortWithinPartitions("node", "i", "j")
-                 .mapInArrow(_compare_cells(percent), "a long, b long").distinct())
-        return _stored(links.join(ids[0], "a").join(ids[1], "b").select("id_a", "id_b"))
+        # Merge joins: compressed, sets and cells look small enough to be broadcast, but they grow with the input.
+        sets = _marked(source, cells).mapInArrow(_full_sets(size), f"id {kind}, set_id long, shingles binary")
+        return _stored(sets.join(cells.hint("merge"), ["id", "set_id"]).select("node", "i", "j", "set_id", "shingles")
+                       .repartition("node", "i", "j").sortWithinPartitions("node", "i", "j")
+                       .mapInArrow(_compare_cells(percent), "a long, b long").distinct())
 
     own = F.expr(f"pmod(xxhash64(node, set_id), ceil(sets / {BLOCK}))").cast("int")
-    links = linked(small[0].select("set_id", "node", own.alias("i"), own.alias("j")))
-    components = connected_components(links, "id_a", "id_b")
-    large = small[0].where(F.col("sets") > BLOCK)
+    links = linked(members.select("id", "set_id", "node", own.alias("i"), own.alias("j")))
+    components = connected_components(links)
+    large = members.where(F.col("sets") > BLOCK)
     if not large.isEmpty():
-        components = _stored(components)
-        grouped = (large.join(first, "set_id").join(components, F.col("first_id") == components["id"], "left")
-                   .select("node", "set_id", F.coalesce("component", "first_id").alias("component")))
-        components = connected_components(links.union(linked(_cells_across(_stored(grouped)))), "id_a", "id_b")
-
-    classes = _stored(first.join(components, first["first_id"] == components["id"], "left")
-                                  .select("set_id", F.coalesce("component", "first_id").alias("component")))
-    component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component")), F.col("id"))
-    return (documents.select("id", "n_shingles", "set_id").join(classes, "set_id", "left")
+        grouped = (large.join(components, F.col("set_id") == components["id"], "left")
+                   .select(large["id"], "set_id", "node", F.coalesce("component", "set_id").alias("component")))
+        components = connected_components(links.union(linked(_stored(_cells_across(_stored(grouped))))))
+
+    first = filled.groupBy("set_id").agg(F.min("id").alias("first_id"))
+    classes = _stored(first.join(components.hint("merge"), F.col("set_id") == components["id"], "left")
+                      .select("set_id", "first_id", F.coalesce("component", "set_id").alias("component")))
+    smallest = classes.groupBy("component").agg(F.min("first_id").alias("smallest"))
+    classes = classes.join(smallest.hint("merge"), "component").select("set_id", "smallest")
+    component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("smallest")), F.col("id"))
+    return (documents.select("id", "n_shingles", "set_id").join(classes.hint("merge"), "set_id", "left")
             .select(F.col("id").alias(key), "n_shingles",
                     F.when(F.col("id").isNotNull(), component).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True))))
