@@ -336,3 +336,19 @@ def write_snapshot(spark: SparkSession, stamped: DataFrame, table: str, run_id:
 
 def history_rows(history: DataFrame) -> DataFrame:
     return history.select(*HISTORY_COLUMNS)
+
+
+def repaired_history(history: DataFrame, good_runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct row of ``good_runs`` once, and every other stored row with the reason for its removal.
+
+    Both together hold as many copies of each row as ``history``.
+    """
+    rows = history.groupBy(*history.columns).agg(F.count("*").alias("_copies"))
+    good = good_runs.select(F.col("run_id").alias("_good")).distinct()
+    judged = rows.join(good, F.col("run_id") == F.col("_good"), "left")
+    kept = judged.where("_good IS NOT NULL").select(*history.columns)
+    surplus = F.col("_copies") - F.col("_good").isNotNull().cast("int")
+    reason = F.when(F.col("_good").isNotNull(), "surplus copy").otherwise("run not logged as successful")
+    removed = (judged.where(surplus > 0).withColumn("reason", reason)
+               .withColumn("_copy", F.explode(F.sequence(F.lit(1), surplus))).select(*history.columns, "reason"))
+    return kept, removed

@@ -1,8 +1,8 @@
-"""Data-quality reports over order lines: late arrivals and repeated deliveries."""
+"""Data-quality reports: late arrivals and repeated deliveries of order lines, and profiles of any table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_revenue, total
@@ -47,3 +47,27 @@ def daily_revenue_with_lateness(order_lines: DataFrame, regions: DataFrame, late
         F.count_if(F.col("_on_time")).alias("lines"),
         F.count_if(~F.col("_on_time")).alias("late_dropped"))
     return per_day.where(F.col("lines") > 0)
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Rows, nulls, exact distinct values and rows of the most frequent value, for each column of ``df``.
+
+    All columns are counted in one pass over the table; copies of a value are
+    combined before the shuffle, so a very frequent one is a few rows in it.
+    Text counts exactly as stored, and 0.0 equals -0.0.  An empty table has zeros.
+    """
+    def text(field) -> Column:
+        value = F.col(f"`{field.name}`")
+        if field.dataType.typeName() in ("float", "double"):
+            value = value + F.lit(0).cast(field.dataType)
+        return value.cast("string")
+
+    cells = F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), text(f).alias("value")) for f in df.schema]))
+    counts = (df.select(cells.alias("c")).groupBy(F.col("c.column_name").alias("column_name"), F.col("c.value").alias("value"))
+              .agg(F.count("*").alias("rows")))
+    names = F.explode(F.array(*[F.lit(c) for c in df.columns]))
+    counts = counts.union(df.sparkSession.range(1).select(names, F.lit(None).cast("string"), F.lit(0).cast("long")))
+    held = F.when(F.col("value").isNotNull(), F.col("rows"))
+    return counts.groupBy("column_name").agg(
+        F.sum("rows").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
+        F.count(held).alias("distinct_values"), F.coalesce(F.max(held), F.lit(0)).alias("top_count"))

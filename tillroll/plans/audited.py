@@ -18,6 +18,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as _dt
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from tillroll.functions.dates import parse_date_param, resolve_as_of
 from tillroll.operators import audit, star
 from tillroll.operators.backfill import top_categories_by_month
 from tillroll.operators.ranking import rank_within_group
+from tillroll.sources import sinks
 from tillroll.sources.tables import read_input, read_inputs
 from tillroll.sources.workspace import Workspace, reliable_checkpoint
 
@@ -284,6 +286,37 @@ def orphan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.orphan_snapshots(history, audit.run_summary(log))
 
 
+def repair_history(spark: SparkSession, history_table: str, quarantine_table: str, log: DataFrame) -> DataFrame:
+    """Keep each successful run's rows once in ``history_table`` and move all others to ``quarantine_table``.
+
+    The repaired rows are complete in a table of their own, and the removed
+    ones in quarantine, before the history changes its name for theirs; the
+    former history goes last.  A stop at any point therefore loses no row: at
+    worst all of them are in ``<history>_former_<run>`` and removed ones also
+    in quarantine.  A second repair changes nothing.
+    """
+    runs = audit.run_summary(log).where((F.col("process_name") == PROCESS_NAME) & (F.col("final_status") == "SUCCESS"))
+    kept, removed = audit.repaired_history(spark.table(history_table), runs)
+    name = history_table.rstrip("`")
+    end = history_table[len(name):]
+    run = uuid.uuid4().hex[:12]
+    repaired, former = f"{name}_repaired_{run}{end}", f"{name}_former_{run}{end}"
+    sinks.overwrite_table(kept, repaired)
+    sinks.append_table(removed, quarantine_table)
+    spark.sql(f"ALTER TABLE {history_table} RENAME TO {former}")
+    spark.sql(f"ALTER TABLE {repaired} RENAME TO {history_table}")
+    spark.sql(f"DROP TABLE {former}")
+    return spark.table(history_table)
+
+
+def repair_revenue_history(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+    """The stored history of top categories with each successful run's snapshot once; the rest is quarantined."""
+    log, history = _log_and_history(spark, data_dir)
+    ws = workspace or Workspace(spark, "history_repair")
+    sinks.overwrite_table(history, ws.table("revenue_versions"))
+    return repair_history(spark, ws.table("revenue_versions"), ws.table("revenue_versions_quarantine"), log)
+
+
 def stamp_run_metadata(spark: SparkSession, data_dir: str, as_of=None, months: int = 12, k: int = 3,
                        run_id: str | None = None, load_ts: _dt.datetime | None = None,
                        source_system: str = audit.SOURCE_SYSTEM) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import identity, quality, sketches
 from tillroll.sources.tables import read_input
 
+INPUT_TABLES = ("order_lines", "products", "regions", "product_sales", "shop_customers", "shop_orders",
+                "transaction_feed", "control_log", "revenue_versions")
+
 
 def late_arriving_lines(spark: SparkSession, data_dir: str, allowed_days: int = 1) -> DataFrame:
     """Per load day: lines, lines later than allowed after their order date, and the worst delay."""
@@ -57,3 +62,10 @@ def sample_order_lines(spark: SparkSession, data_dir: str, fraction: float = 0.0
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer records grouped into people by shared ids and emails."""
     return identity.identity_clusters(read_input(spark, data_dir, "shop_customers"))
+
+
+def profile_tables(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = INPUT_TABLES) -> DataFrame:
+    """Rows, nulls, distinct values and the most frequent value's rows for every column of the input tables."""
+    profiles = [quality.column_profile(read_input(spark, data_dir, t)).select(F.lit(t).alias("table_name"), "*")
+                for t in tables]
+    return reduce(DataFrame.unionByName, profiles)
