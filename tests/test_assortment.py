@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 from itertools import combinations
 
 import pytest
 
 from tests.rows import ORDER_LINES_SCHEMA, line
-from tillroll.operators import assortment
+from tillroll.operators import assortment, spreading
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,23 @@ def test_pairs_equal_brute_force(lines, monkeypatch, block):
     assert all(got[k] == pytest.approx(expected[k]) for k in got)
 
 
+def test_more_order_lines_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    stored = []
+
+    def checkpoint(df, keep=assortment.reliable_checkpoint):
+        stored.append(keep(df))
+        return stored[-1]
+
+    monkeypatch.setattr(assortment, "reliable_checkpoint", checkpoint)
+    monkeypatch.setattr(assortment, "join_dimension", partial(assortment.join_dimension, broadcast_rows=0))
+    for module in (spreading, assortment):
+        monkeypatch.setattr(module, "TASK_ROWS", 100)
+    rows = [line(o, p, 1, 1, "5.00", "2024-01-02") for o in range(2000) for p in (17, 100 + o % 20)]
+    got = assortment.bought_together(spark.createDataFrame(rows, ORDER_LINES_SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == [(17, 100 + k, 100, 2000, 100, 1.0) for k in range(20)]
+    assert max(len(part) for df in stored for part in df.rdd.glom().collect()) < 250
+
+
 def test_usual_price_is_the_lower_median_and_suspects_are_listed(spark):
     prices = ["1.00", "2.00", "2.00", "3.00", "200.00", "200.01", None]
     table = spark.createDataFrame([line(i, 1, 1, 1, p, "2024-01-02") for i, p in enumerate(prices)], ORDER_LINES_SCHEMA)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_revenue, total
+from tillroll.operators.joins import join_dimension
 from tillroll.operators.ordering import with_sum_before
 from tillroll.operators.ranking import rank_within_group
+from tillroll.operators.spreading import TASK_ROWS, task_count
 from tillroll.operators.star import join_regions, product_listings
 from tillroll.sources.workspace import reliable_checkpoint
 
@@ -93,21 +95,27 @@ def bought_together(order_lines: DataFrame, min_orders: int = 20) -> DataFrame:
     A product in fewer orders can't be in such a pair, so it is dropped before
     any pair is formed.  The products of an order are dealt into blocks of about
     ``ORDER_BLOCK``, and pairs are formed block against block, so one huge order
-    is the work of many tasks.
+    is the work of many tasks.  More order lines are dealt to more tasks, so no
+    task holds more of them as the table grows.
     """
-    contents = reliable_checkpoint(order_lines.where("product_id IS NOT NULL").select("order_id", "product_id").distinct())
-    orders = order_lines.select("order_id").distinct().count()
+    tasks = task_count(order_lines)
+    contents = reliable_checkpoint(order_lines.where("product_id IS NOT NULL").select("order_id", "product_id")
+                                   .repartition(tasks, "order_id", "product_id").distinct())
+    orders = order_lines.select("order_id").repartition(tasks, "order_id").distinct().count()
     frequent = reliable_checkpoint(contents.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
                                    .where(F.col("orders") >= min_orders))
-    kept = reliable_checkpoint(contents.join(frequent.select("product_id"), "product_id"))
-    sizes = (kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-             .select("order_id", F.ceil(F.col("_n") / ORDER_BLOCK).cast("int").alias("_blocks")))
+    kept = join_dimension(contents, frequent.select("product_id"), "product_id", hot=frequent.where(F.col("orders") > TASK_ROWS))
+    size = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    dealt = reliable_checkpoint(kept.repartition(tasks, "order_id").withColumn("_n", size).where("_n > 1")
+                                .select("order_id", "product_id", F.ceil(F.col("_n") / ORDER_BLOCK).cast("int").alias("_blocks")))
     own = F.pmod(F.xxhash64("product_id"), "_blocks").cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    dealt = kept.join(sizes, "order_id")
+    block = ["order_id", "_i", "_j"]
+    # With fewer tasks than a join has by itself, it would deal the rows out again.
+    met = max(tasks, int(order_lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     left = dealt.select("order_id", own.alias("_i"), every.alias("_j"), F.col("product_id").alias("product_a"))
     right = dealt.select("order_id", every.alias("_i"), own.alias("_j"), F.col("product_id").alias("product_b"))
-    pairs = (left.join(right, ["order_id", "_i", "_j"]).where("product_a < product_b")
+    pairs = (left.repartition(met, *block).join(right.repartition(met, *block), block).where("product_a < product_b")
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
              .where(F.col("orders_together") >= min_orders))
     a, b = (frequent.select(F.col("product_id").alias(f"product_{s}"), F.col("orders").alias(f"orders_{s}")) for s in "ab")
