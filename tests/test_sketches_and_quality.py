@@ -8,7 +8,10 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from tests.rows import ORDER_LINES_SCHEMA, line
 from tillroll.functions.money import line_revenue
+from tillroll.operators import spreading
+from tillroll.operators.quality import duplicate_order_lines
 from tillroll.plans import quality
 from tillroll.sources.tables import read_input
 
@@ -128,6 +131,14 @@ def test_duplicates_and_lateness_reports(spark, request, folder):
     assert on_time_groups > 0 and counted[0] + counted[1] <= joined.count()
 
 
+def test_copies_are_counted_in_more_tasks_when_there_are_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "TASK_ROWS", 100)
+    rows = [line(o, 17, 1, 1, None if o % 2 else "5.00", "2024-01-02") for o in range(3000)]
+    got = duplicate_order_lines(spark.createDataFrame(rows + 2 * rows[:30], ORDER_LINES_SCHEMA))
+    assert {r.order_id: r.copies for r in got.collect()} == dict.fromkeys(range(30), 3)
+    assert got.rdd.getNumPartitions() == 31  # 3060 lines
+
+
 def test_heavy_hitters_work_on_string_keys(spark, sf001):
     from tillroll.operators.sketches import heavy_hitters
 

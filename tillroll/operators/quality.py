@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_revenue, total
+from tillroll.operators.spreading import task_count
 
 ORDER_LINE_COLUMNS = ["order_id", "product_id", "region_id", "quantity", "price", "order_date", "loaded_at"]
 
@@ -22,8 +23,12 @@ def late_arriving_lines(order_lines: DataFrame, allowed_days: int = 1) -> DataFr
 
 
 def duplicate_order_lines(order_lines: DataFrame) -> DataFrame:
-    """Distinct rows delivered more than once (nulls equal), with their number of copies."""
-    return (order_lines.groupBy(*ORDER_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct rows delivered more than once (nulls equal), with their number of copies.
+
+    Few rows have copies, so they are dealt out before they are counted.
+    """
+    return (order_lines.repartition(task_count(order_lines), *ORDER_LINE_COLUMNS)
+            .groupBy(*ORDER_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
