@@ -53,6 +53,42 @@ def test_rerun_replaces_only_its_own_snapshot(spark, sf001):
     assert per_run == {"x": n, "y": n}
 
 
+@pytest.fixture
+def history_folder(spark) -> str:
+    """Inputs with 40 stored runs: run-00 is stored twice, run-01 lacks its load time and source."""
+    at = _dt.datetime(2024, 1, 1)
+    rows = [(f"run-{i:02d}", 1, 1, None, None, 1, at, at.date(), at, "made up") for i in [0, *range(40)]]
+    rows[2] = (*rows[2][:6], None, None, None, None)
+    log = [(audited.PROCESS_NAME, "run-00", audit.STARTED, at, "Process initiated", None)]
+    schema = ("run_id string, region_id bigint, category_id bigint, total_revenue decimal(20,2), avg_order_value "
+              "decimal(14,6), category_rank int, load_ts timestamp, load_date date, update_date timestamp, source_system string")
+    return write_tables(spark, tempfile.mkdtemp(prefix="history-"), revenue_versions=(rows, schema),
+                        control_log=(log, audit.LOG_SCHEMA), products=([(1, 1, "p")], PRODUCTS_SCHEMA),
+                        order_lines=([line(1, 1, 1, 1, "1.00", "2024-06-01")], ORDER_LINES_SCHEMA),
+                        regions=([(1, "r")], REGIONS_SCHEMA))
+
+
+def test_rerun_returns_the_whole_history_in_few_tasks(spark, history_folder):
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    spark.conf.set(split, "64k")  # plans a scan task for each stored snapshot
+    try:
+        after = audited.rerun_snapshot(spark, history_folder, as_of=AS_OF)
+        assert after.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        stored = spark.read.parquet(f"{history_folder}/revenue_versions.parquet").where("run_id != 'run-00'")
+        others = after.where("run_id != 'run-00'")
+        assert others.exceptAll(stored).count() == 0 and others.count() == 39
+        rerun = after.where("run_id = 'run-00'").collect()
+    finally:
+        spark.conf.set(split, before)
+    assert [(str(r.total_revenue), r.source_system) for r in rerun] == [("1.00", "HIVE_MIGRATION")]
+
+
+def test_rerun_of_one_run_keeps_doubled_snapshots_of_others(spark, history_folder):
+    after = audited.rerun_snapshot(spark, history_folder, run_id="run-05", as_of=AS_OF)
+    assert after.count() == 41 and after.where("run_id = 'run-00'").count() == 2
+
+
 def test_failure_logs_failed_keeps_history_and_reraises(spark):
     folder = write_tables(spark, tempfile.mkdtemp(prefix="audit-"),
                           order_lines=([line(1, 1, 1, 1, "1.00", "2024-06-01")], ORDER_LINES_SCHEMA),
